@@ -54,12 +54,13 @@ def pct(part: str | Column, whole: str | Column) -> Column:
 
 
 def round2(x: str | Column) -> Column:
-    """Round a double half up to two places.
+    """Round a computed double half up to two places.
 
-    Spark rounds a double through its shortest decimal text, so 1.005 gives 1.01,
-    which is what a reader of the printed value expects.
+    The value is first fixed to eight decimals, which undoes binary noise: an
+    interpolated quartile of cent prices whose exact value is 23.715 may be
+    computed as 23.714999999999996, and must still round to 23.72.
     """
-    return F.round(_column(x), 2)
+    return F.round(_column(x).cast("decimal(38,8)"), 2).cast("double")
 
 
 def money_double(money_sum: str | Column) -> Column:

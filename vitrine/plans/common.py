@@ -92,3 +92,8 @@ def sql_pct(part: str, whole: str) -> str:
 
 
 SQL_MONEY = "DECIMAL(18,2)"
+
+
+def sql_round2(expr: str) -> str:
+    """DuckDB: a computed double fixed to eight decimals, then rounded half up to two."""
+    return f"round(({expr})::DECIMAL(38,8), 2)::DOUBLE"
