@@ -7,9 +7,10 @@ empty unquoted field is NULL, while a quoted empty field is the empty string.
 Commas, quotes and line breaks (LF or CRLF) inside quoted fields are kept as
 written. A row with the wrong number of fields fails the load.
 
-Files whose rows may hold line breaks are parsed whole (``multiLine``), one task
-per file; other tables split their files across tasks. Either way many files
-load in parallel.
+Any text field may hold a line break, so files are parsed whole (``multiLine``),
+one task per file; a table delivered as many files still loads in parallel.
+Tables known to be free of line breaks can be listed in ``single_line`` to let
+Spark split large files across tasks.
 """
 
 from __future__ import annotations
@@ -24,19 +25,19 @@ from vitrine.sources.raw import FREE_TEXT_TABLES, RAW_COLUMNS, raw_schema
 _NULL_MARK = "\u0000"
 
 
-def csv_options(table: str) -> dict[str, str]:
+def csv_options(table: str, single_line: frozenset[str] = frozenset()) -> dict[str, str]:
     """Reader options for one table's extracts."""
     return {
         "header": "true", "enforceSchema": "true", "sep": ",", "quote": '"', "escape": '"',
         "encoding": "UTF-8", "mode": "FAILFAST", "nullValue": _NULL_MARK, "emptyValue": "",
-        "multiLine": "true" if table in FREE_TEXT_TABLES else "false",
+        "multiLine": "false" if table in single_line and table not in FREE_TEXT_TABLES else "true",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     }
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, table: str, single_line: frozenset[str] = frozenset()) -> DataFrame:
     """Read the extract file(s) at ``path`` for ``table`` with its all-text schema."""
-    return spark.read.schema(raw_schema(table)).options(**csv_options(table)).csv(path)
+    return spark.read.schema(raw_schema(table)).options(**csv_options(table, single_line)).csv(path)
 
 
 def bulk_load(spark: SparkSession, files: dict[str, str], layers: Layers) -> DataFrame:
