@@ -9,13 +9,13 @@ has none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import money
-from vitrine.functions.rounding import cents, div_half_up, money_avg, money_double, pct
+from vitrine.functions.rounding import cents, div_half_up, money_avg, money_double
 from vitrine.functions.text import title_case
-from vitrine.operators.shares import attach, share_of_total, top_k, with_scalars
+from vitrine.operators.shares import share_of_total, top_k, with_scalars
 from vitrine.plans.common import (SQL_MONEY, delivered_orders, items_per_order, review_scores, typed_items,
                                   sql_cents, sql_half_up, sql_money_avg, sql_pct)
 
@@ -34,8 +34,8 @@ def minority_statuses(orders: DataFrame, major: list[str] | None = None) -> Data
     major = MAJOR_STATUSES if major is None else major
     share = order_status_share(orders)
     kept = share.where(F.col("order_status").isNull() | ~F.col("order_status").isin(major))
-    rest = with_scalars(kept, F.sum("total").alias("_rest"))
-    return rest.select("order_status", "total", "pct", pct("total", "_rest").alias("share_of_rest")).orderBy(
+    rest = share_of_total(kept, "total", "share_of_rest")
+    return rest.select("order_status", "total", "pct", "share_of_rest").orderBy(
         F.col("total").desc(), F.col("order_status").asc_nulls_last())
 
 
@@ -84,7 +84,7 @@ def seller_revenue(sellers: DataFrame, items: DataFrame) -> DataFrame:
     with a tenth of all items is one pre-aggregated row, not a hot join key.
     """
     s = sellers.select("seller_id", "seller_city", "seller_state").join(_seller_sums(items), "seller_id", "left")
-    s = with_scalars(s, F.sum("_ps").alias("_all"))
+    s = with_scalars(s, {"_all": F.sum("_ps")})
     return s.select(
         "seller_id", "seller_city", "seller_state",
         F.coalesce(F.col("_orders"), F.lit(0)).alias("total_orders"),
@@ -109,7 +109,8 @@ def seller_premium_flags(sellers: DataFrame, items: DataFrame, k: int = 8) -> Da
     """The top sellers labelled City/ST and flagged when their mean price beats the mean of the top."""
     top = top_sellers(sellers, items, k)
     top = top.withColumn("seller_label", seller_label(F.col("seller_city"), F.col("seller_state")))
-    top = attach(top, top.agg(F.avg("avg_price").alias("avg_price_mean")))
+    # The mean over the k limited rows: a window over k rows, not a second top-k pass.
+    top = top.withColumn("avg_price_mean", F.avg("avg_price").over(Window.partitionBy()))
     return top.withColumn("above_mean", F.coalesce(F.col("avg_price") > F.col("avg_price_mean"), F.lit(False))
                           ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last())
 
@@ -122,7 +123,7 @@ def seller_state_revenue_share(sellers: DataFrame, items: DataFrame) -> DataFram
     g = j.groupBy("seller_state").agg(F.count(F.lit(1)).alias("sellers"),
                                       F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_items"),
                                       F.sum("_ps").alias("_ps"))
-    g = with_scalars(g, F.sum("_ps").alias("_all"))
+    g = g.withColumn("_all", F.sum("_ps").over(Window.partitionBy()))
     return g.select("seller_state", "sellers", "total_items", money_double("_ps").alias("total_revenue"),
                     div_half_up(cents("_ps") * 100, cents("_all")).alias("revenue_share_pct")).orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("seller_state").asc_nulls_last())
