@@ -193,17 +193,26 @@ def null_profile_all(tables: Mapping[str, DataFrame], prefix: str = "raw_") -> D
 
 
 def data_quality_scorecard(tables: Mapping[str, DataFrame], prefix: str = "raw_") -> DataFrame:
-    """One long table of NULL, duplicate-key and orphan checks with violation counts and percentages."""
+    """One long table of NULL, duplicate-key and orphan checks with violation counts and percentages.
+
+    Each table is scanned once for its row count, every NULL check and its
+    duplicate-key check together; the orphan checks add one anti join each.
+    """
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        parts.append(null_counts(df, cols).select(
-            F.lit(f"{prefix}{name}").alias("table_name"), F.lit("null").alias("check"), "column_name",
-            "total", F.col("null_count").alias("violations")))
-    for name, key in KEYED_TABLES.items():
-        parts.append(key_duplicates(tables[name], key).select(
-            F.lit(f"{prefix}{name}").alias("table_name"), F.lit("duplicate_key").alias("check"),
-            F.lit(key).alias("column_name"), "total", F.col("duplicates").alias("violations")))
+        cols, key = df.columns, KEYED_TABLES.get(name)
+        aggs = [F.count(F.lit(1)).alias("total")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)]
+        if key:
+            aggs.append((F.count(F.lit(1)) - F.count_distinct(key)).alias("_dup"))
+        checks = [F.struct(F.lit("null").alias("check"), F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("v"))
+                  for i, c in enumerate(cols)]
+        if key:
+            checks.append(F.struct(F.lit("duplicate_key").alias("check"), F.lit(key).alias("column_name"),
+                                   F.col("_dup").alias("v")))
+        parts.append(df.agg(*aggs).select(F.lit(f"{prefix}{name}").alias("table_name"), "total",
+                                           F.inline(F.array(*checks))).select(
+            "table_name", "check", "column_name", "total", F.col("v").alias("violations")))
     for _, child, parent, key in RELATIONSHIPS:
         orphans = orphan_rows(tables[child], tables[parent], key)
         total = tables[child].agg(F.count(F.lit(1)).alias("total"))
