@@ -6,7 +6,7 @@ from vitrine.plans.business import monthly_seasonality
 from vitrine.sources.csv_extracts import read_extract
 from vitrine.sources.raw import RAW_COLUMNS
 from vitrine.streaming.file_ingest import ingested_table, run_until, start_file_ingest
-from vitrine.streaming.monthly_revenue import monthly_revenue_table, start_monthly_revenue
+from vitrine.streaming.monthly_revenue import monthly_revenue_table, refresh_monthly_revenue
 
 from .conftest import rows
 
@@ -46,15 +46,14 @@ WAVES = [
 def test_monthly_revenue_stream_equals_batch_report(spark, scratch):
     o_dir, i_dir = f"{scratch}/orders", f"{scratch}/items"
     os.makedirs(o_dir), os.makedirs(i_dir)
-    deltas, ckpt = f"{scratch}/deltas", f"{scratch}/ckpt"
+    state = f"{scratch}/state"
     for n, (orders, items) in enumerate(WAVES):
         if orders:
             csv_file(f"{o_dir}/orders-{n}.csv", "orders", orders)
         if items:
             csv_file(f"{i_dir}/items-{n}.csv", "order_items", items)
-        run_until(start_monthly_revenue(spark, o_dir, i_dir, deltas, ckpt, max_files_per_trigger=1))
-    run_until(start_monthly_revenue(spark, o_dir, i_dir, deltas, ckpt))
-    streamed = rows(monthly_revenue_table(spark, deltas))
+        refresh_monthly_revenue(spark, o_dir, i_dir, state, max_files_per_trigger=1, max_batches=1 if n == 2 else None)
+    streamed = rows(monthly_revenue_table(spark, refresh_monthly_revenue(spark, o_dir, i_dir, state)))
     batch = rows(monthly_seasonality(read_extract(spark, o_dir, "orders"), read_extract(spark, i_dir, "order_items")))
     assert streamed == batch
     assert streamed[0][1:3] == (2, 5)  # January: orders a (listed twice) and b; a's two items pair twice

@@ -335,7 +335,9 @@ def staging_layer_build(spark: SparkSession, source: str, warehouse: str | None
     """Build all six staging tables from the raw layer and report the rows written per table."""
     layers = _layers(spark, warehouse, "staging")
     layers.create()
-    written = {name: _write_staging(layers, name, df) for name, df in _staging_frames(_t(spark, source)).items()}
+    frames = _staging_frames(_t(spark, source))
+    written = {"orders": _write_staging(layers, "orders", frames.pop("orders"))}
+    written.update(layers.write_many("staging", frames))
     return count_rows(written)
 
 
@@ -371,8 +373,7 @@ def marts_layer_build(spark: SparkSession, source: str, warehouse: str | None =
     """Build the three marts tables and report the rows written per table."""
     layers = _layers(spark, warehouse, "marts")
     layers.create()
-    written = {name: layers.write("marts", name, df) for name, df in _marts_frames(_t(spark, source)).items()}
-    return count_rows(written)
+    return count_rows(layers.write_many("marts", _marts_frames(_t(spark, source))))
 
 
 # --- whole runs -----------------------------------------------------------------------------

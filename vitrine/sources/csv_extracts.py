@@ -46,11 +46,10 @@ def bulk_load(spark: SparkSession, files: dict[str, str], layers: Layers) -> Dat
     Parsing happens while writing, so a malformed row fails the load before the
     table is replaced; the counts are read back from the written tables.
     """
-    written = {}
-    for table, path in files.items():
-        if table not in RAW_COLUMNS:
-            raise ValueError(f"unknown raw table {table!r}")
-        written[table] = layers.write("raw", table, read_extract(spark, path, table))
+    unknown = set(files) - set(RAW_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown raw tables {sorted(unknown)}")
+    written = layers.write_many("raw", {t: read_extract(spark, p, t) for t, p in files.items()})
     parts = [df.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(t).alias("table_name"), "rows_loaded")
              for t, df in written.items()]
     out = parts[0]

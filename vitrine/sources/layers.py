@@ -14,6 +14,7 @@ the files it is replacing.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,14 @@ class Layers:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _namespace(self, layer: str) -> None:
+        # Located under the root, so the session's default warehouse folder is never touched.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+
     def create(self) -> DataFrame:
         """Create the layer namespaces if missing and list them."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self._namespace(layer)
         return self.spark.sql("SHOW DATABASES")
 
     def exists(self, layer: str, table: str) -> bool:
@@ -62,11 +67,21 @@ class Layers:
 
     def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Replace ``layer.table`` with ``df`` and return the written table."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self._namespace(layer)
         (df.write.mode("overwrite").format("parquet").option("path", self.path(layer, table))
          .saveAsTable(f"{layer}.{table}"))
         return self.read(layer, table)
 
+    def write_many(self, layer: str, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Replace several tables of one layer, submitting the independent writes as concurrent jobs.
+
+        The driver threads only submit jobs; the data moves on the executors.
+        """
+        self._namespace(layer)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, layer, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 

@@ -1,120 +1,125 @@
 """The monthly delivered-order revenue table, maintained while orders and items stream in.
 
 Orders and items arrive as separate file streams, in any relative order: an
-item may come before or long after its order, and there is no lateness cutoff,
-so a windowed join with a watermark would drop rows. Instead both streams are
-keyed by ``order_id`` into one stateful operator (``applyInPandasWithState``)
-that remembers, per order, how many delivered order rows fell in each purchase
-month and the count and cent sum of its items. Whenever an order's rows change
-it emits the *change* of that order's contribution to each month. A Parquet
-file sink appends these deltas exactly once per micro-batch, and the monthly
-table is their sum per month.
-
-State is one small record per order id seen, which is what accepting late
-rows without a cutoff requires; on a cluster the RocksDB state store keeps it
-off the JVM heap. Progress, state and output commit together in the
-checkpoint, so a stop and restart neither loses nor repeats a row.
+item may come before or long after its order, and no row may be dropped for
+being late, so no watermark is used. Two streaming queries keep the table:
+
+1. **Pairing.** A stream-stream inner join on ``order_id`` emits every
+   (delivered order row, item row) pair exactly once, whichever side arrives
+   second; a streaming de-duplication on (``order_id``, month) emits each
+   order's first delivered row per month. Both branches append to one Parquet
+   file sink. Without a cutoff the join keeps every row of both sides in its
+   state (on a cluster the RocksDB state store keeps it off the heap).
+2. **Rollup.** A streaming aggregate over that sink sums orders, pairs, cents
+   and priced pairs per month, and each micro-batch rewrites the small monthly
+   table from the complete per-month result.
+
+Everything runs in the JVM; no Python runs per row or per order. Offsets,
+state and output commit together through the checkpoints and the file sink's
+log, so a stop and restart neither loses nor counts a row twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.functions.parsing import money, timestamp
 from vitrine.functions.rounding import div_half_up
 from vitrine.streaming.file_ingest import extract_stream
 
-EVENT_SCHEMA = "order_id string, kind string, month string, cents long, priced long"
-DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.StringType()), T.StructField("d_orders", T.LongType()),
-    T.StructField("d_items", T.LongType()), T.StructField("d_cents", T.LongType()),
-    T.StructField("d_priced", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("months", T.ArrayType(T.StringType())), T.StructField("rows", T.ArrayType(T.LongType())),
-    T.StructField("items", T.LongType()), T.StructField("cents", T.LongType()), T.StructField("priced", T.LongType()),
+PAIR_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("is_order", T.LongType()),
+    T.StructField("is_pair", T.LongType()), T.StructField("cents", T.LongType()),
+    T.StructField("priced", T.LongType()),
 ])
 
 
 def order_events(orders: DataFrame) -> DataFrame:
-    """Delivered order rows with a purchase time, as (order_id, 'order', month)."""
+    """Delivered order rows with a purchase time, as (order_id, month)."""
     ts = timestamp("order_purchase_timestamp")
     return orders.where(F.col("order_status") == "delivered").select(
-        "order_id", F.lit("order").alias("kind"), F.date_format(F.trunc(F.to_date(ts), "month"), "yyyy-MM-dd")
-        .alias("month"), F.lit(None).cast("long").alias("cents"), F.lit(0).cast("long").alias("priced"),
-    ).where(F.col("month").isNotNull())
+        "order_id", F.trunc(F.to_date(ts), "month").alias("month")).where(F.col("month").isNotNull())
 
 
 def item_events(items: DataFrame) -> DataFrame:
-    """Item rows as (order_id, 'item', price in cents)."""
+    """Item rows as (order_id, price in cents, 1 if priced)."""
     cents = (money("price") * 100).cast("long")
-    return items.select("order_id", F.lit("item").alias("kind"), F.lit(None).cast("string").alias("month"),
-                        cents.alias("cents"), F.when(cents.isNotNull(), 1).otherwise(0).cast("long").alias("priced"))
-
-
-def _contribution(months: list[str], rows: list[int], items: int, cents: int, priced: int) -> dict:
-    return {m: (1 if r > 0 else 0, r * items, r * cents, r * priced) for m, r in zip(months, rows)}
-
-
-def _update_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one order's new rows into its state and emit the change of its monthly contribution."""
-    if state.exists:
-        months, rows, items, cents, priced = state.get
-        months, rows = list(months), [int(r) for r in rows]
-    else:
-        months, rows, items, cents, priced = [], [], 0, 0, 0
-    before = _contribution(months, rows, items, cents, priced)
-    per_month = dict(zip(months, rows))
-    for pdf in batches:
-        o = pdf[pdf["kind"] == "order"]
-        for m, n in o["month"].value_counts().items():
-            per_month[m] = per_month.get(m, 0) + int(n)
-        i = pdf[pdf["kind"] == "item"]
-        items += len(i)
-        cents += int(i["cents"].fillna(0).sum())
-        priced += int(i["priced"].sum())
-    months, rows = sorted(per_month), [per_month[m] for m in sorted(per_month)]
-    state.update((months, rows, int(items), int(cents), int(priced)))
-    after = _contribution(months, rows, items, cents, priced)
-    out = []
-    for m in sorted(set(before) | set(after)):
-        b, a = before.get(m, (0, 0, 0, 0)), after.get(m, (0, 0, 0, 0))
-        d = tuple(x - y for x, y in zip(a, b))
-        if any(d):
-            out.append((m, *d))
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def start_monthly_revenue(spark: SparkSession, orders_folder: str, items_folder: str, deltas: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          processing_time: str | None = None) -> StreamingQuery:
-    """Start maintaining monthly revenue deltas at ``deltas`` from the two extract folders."""
-    orders = order_events(extract_stream(spark, "orders", orders_folder, max_files_per_trigger))
-    items = item_events(extract_stream(spark, "order_items", items_folder, max_files_per_trigger))
-    events = orders.unionByName(items)
-    changes = events.groupBy("order_id").applyInPandasWithState(
-        _update_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream.format("parquet").option("path", deltas)
+    return items.select("order_id", cents.alias("cents"),
+                        F.when(cents.isNotNull(), 1).otherwise(0).cast("long").alias("priced"))
+
+
+def monthly_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of delivered order rows with their items, plus one marker row per (order, month)."""
+    o, i = order_events(orders), item_events(items)
+    pairs = o.join(i, "order_id", "inner").select(
+        "month", F.lit(0).cast("long").alias("is_order"), F.lit(1).cast("long").alias("is_pair"),
+        F.coalesce(F.col("cents"), F.lit(0)).cast("long").alias("cents"), "priced")
+    firsts = o.dropDuplicates(["order_id", "month"]).select(
+        "month", F.lit(1).cast("long").alias("is_order"), F.lit(0).cast("long").alias("is_pair"),
+        F.lit(0).cast("long").alias("cents"), F.lit(0).cast("long").alias("priced"))
+    return pairs.unionByName(firsts)
+
+
+def monthly_rollup(pairs: DataFrame) -> DataFrame:
+    """The monthly table from pair and marker rows: orders, items, revenue and mean price."""
+    g = pairs.groupBy("month").agg(F.sum("is_order").alias("total_orders"), F.sum("is_pair").alias("total_items"),
+                                   F.sum("cents").alias("_cents"), F.sum("priced").alias("_priced"))
+    return g.where(F.col("total_orders") > 0).select(
+        "month", F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.col("total_items").cast("bigint").alias("total_items"),
+        F.when(F.col("_priced") > 0, F.col("_cents") / F.lit(100.0)).alias("total_revenue"),
+        div_half_up(F.col("_cents"), F.col("_priced") * 100).alias("avg_price"),
+    )
+
+
+def start_pairing(spark: SparkSession, orders_folder: str, items_folder: str, pairs_path: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Start pairing the order and item extract streams into the file sink at ``pairs_path``."""
+    orders = extract_stream(spark, "orders", orders_folder, max_files_per_trigger)
+    items = extract_stream(spark, "order_items", items_folder, max_files_per_trigger)
+    writer = (monthly_pairs(orders, items).writeStream.format("parquet").option("path", pairs_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def monthly_revenue_table(spark: SparkSession, deltas: str) -> DataFrame:
-    """The monthly table as of the committed deltas: orders, items, revenue and mean price per month."""
-    d = spark.read.schema(DELTA_SCHEMA).parquet(deltas)
-    g = d.groupBy("month").agg(F.sum("d_orders").alias("total_orders"), F.sum("d_items").alias("total_items"),
-                               F.sum("d_cents").alias("_cents"), F.sum("d_priced").alias("_priced"))
-    return g.where(F.col("total_orders") > 0).select(
-        F.to_date("month").alias("month"), F.col("total_orders").cast("bigint").alias("total_orders"),
-        F.col("total_items").cast("bigint").alias("total_items"),
-        F.when(F.col("_priced") > 0, F.col("_cents") / F.lit(100.0)).alias("total_revenue"),
-        div_half_up(F.col("_cents"), F.col("_priced") * 100).alias("avg_price"),
-    ).orderBy("month")
+def start_rollup(spark: SparkSession, pairs_path: str, monthly_path: str, checkpoint: str,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping the monthly table at ``monthly_path`` up to date with the pairs sink.
+
+    Each micro-batch carries the complete per-month result (one row per month)
+    and replaces the table with it, so replaying a batch writes the same table.
+    """
+    rollup = monthly_rollup(spark.readStream.schema(PAIR_SCHEMA).parquet(pairs_path))
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(monthly_path)
+
+    writer = (rollup.writeStream.outputMode("complete").foreachBatch(replace)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def monthly_revenue_table(spark: SparkSession, monthly_path: str) -> DataFrame:
+    """The monthly table as last written by the rollup, ordered by month."""
+    return spark.read.parquet(monthly_path).orderBy("month")
+
+
+def refresh_monthly_revenue(spark: SparkSession, orders_folder: str, items_folder: str, state_root: str,
+                            max_files_per_trigger: int | None = None, max_batches: int | None = None) -> str:
+    """One run over what has arrived: pair it (or stop after ``max_batches``), then update the monthly table.
+
+    ``state_root`` holds the pairs sink, the monthly table and both checkpoints;
+    call again on the same root to continue. Returns the monthly table's path.
+    """
+    from vitrine.streaming.file_ingest import run_until
+
+    pairs, monthly = f"{state_root}/pairs", f"{state_root}/monthly"
+    run_until(start_pairing(spark, orders_folder, items_folder, pairs, f"{state_root}/checkpoints/pairing",
+                            max_files_per_trigger), max_batches)
+    run_until(start_rollup(spark, pairs, monthly, f"{state_root}/checkpoints/rollup"))
+    return monthly
