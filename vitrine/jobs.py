@@ -12,10 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.plans import business, customers, marts, pricing, profiling, staging, statistics
+from vitrine.plans import business, customers, marts, operations, pricing, profiling, staging, statistics
 from vitrine.sources.layers import Layers, count_rows, work_root
-from vitrine.sources.raw import RawTables
+from vitrine.sources.raw import RAW_COLUMNS, RawTables, read_raw
 
 # Fixed clock for the date checks of the sample extracts (the run time in production).
 CHECK_AS_OF = datetime(2019, 1, 1)
@@ -280,6 +281,33 @@ def rfm_clustering(spark: SparkSession, source: str) -> DataFrame:
     return customers.rfm_segments(customers.customer_rfm(t.orders, t.customers, t.order_payments))
 
 
+# --- delivery, seller satisfaction, retention -------------------------------------------------
+
+def delivery_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return operations.delivery_delay_profile(t.orders, t.customers)
+
+
+def seller_review_scores(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return operations.seller_review_scores(t.sellers, t.order_items, t.order_reviews)
+
+
+def customer_repeat_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return operations.customer_repeat_cohorts(t.orders, t.customers)
+
+
+# --- raw layer ------------------------------------------------------------------------------
+
+def raw_layer_tables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Create the layer namespaces if missing, replace the nine raw tables from ``source`` and list them."""
+    layers = _layers(spark, warehouse, "raw")
+    layers.create()
+    written = layers.write_many("raw", {t: read_raw(spark, source, t) for t in RAW_COLUMNS})
+    return count_rows(written).select(F.lit("raw").alias("layer"), "table_name", "rows").orderBy("table_name")
+
+
 # --- staging layer --------------------------------------------------------------------------
 
 def _staging_frames(t: RawTables) -> dict[str, DataFrame]:
