@@ -26,6 +26,11 @@ def test_null_counts_blank_is_a_value(spark):
     assert sorted(rows(null_counts(df, ["a", "b"]))) == [("a", 3, 1), ("b", 3, 2)]
 
 
+def test_column_profile_of_empty_table_has_every_column(spark):
+    df = spark.createDataFrame([], "a string, b string")
+    assert sorted(rows(column_profile(df, "t"))) == [("t", "a", 0, 0, 0, None, None), ("t", "b", 0, 0, 0, None, None)]
+
+
 def test_key_duplicates_counts_surplus_and_null_rows(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     assert rows(key_duplicates(df, "k")) == [(4, 2, 2)]

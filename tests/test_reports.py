@@ -30,6 +30,15 @@ def test_missing_category_impact_grain(spark):
     assert tuple(r) == (3, 2, 66.67, 15.0, None, 2, 30.0)
 
 
+def test_price_range_counts_non_positive_price_and_negative_freight(spark):
+    items = raw(spark, "order_items", [item("o1", "0.00", "0.00"), item("o2", "5.00", "-1.00")])
+    r = profiling.price_range_profile(items).first()
+    assert (r["total"], r["price_non_positive"], r["freight_negative"], r["price_min"], r["freight_min"]) == \
+        (2, 1, 1, 0.0, -1.0)
+    empty = profiling.price_range_profile(raw(spark, "order_items", [])).first()
+    assert (empty["total"], empty["price_non_positive"], empty["freight_negative"], empty["price_avg"]) == (0, 0, 0, None)
+
+
 def test_payment_mix_and_defined(spark):
     pays = raw(spark, "order_payments", [
         {"order_id": "a", "payment_sequential": 1, "payment_type": t, "payment_installments": 1, "payment_value": "10.00"}

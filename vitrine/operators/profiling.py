@@ -93,6 +93,13 @@ def column_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
         F.min(F.length("value")).cast("int").alias("min_length"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
+    # Every column gets a row, also when the table is empty: the column list is schema, not data.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    prof = F.broadcast(names).join(prof, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_length", "max_length")
     if table_name is not None:
         prof = prof.select(F.lit(table_name).alias("table_name"), *prof.columns)
     return prof

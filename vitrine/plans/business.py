@@ -226,6 +226,29 @@ FROM g"""
 
 TOP_SELLERS_SQL = f"{_SELLERS_SQL}\nORDER BY total_revenue DESC NULLS LAST, seller_id ASC LIMIT 20"
 
+
+def sql_title_case(expr: str) -> str:
+    """DuckDB: upper-case the first letter of every run of letters, lower-case the rest."""
+    return (f"array_to_string(list_transform(range(1, length({expr}) + 1), lambda i: CASE WHEN i = 1 OR NOT "
+            f"regexp_matches(substr({expr}, i - 1, 1), '\\p{{L}}') THEN upper(substr({expr}, i, 1)) "
+            f"ELSE lower(substr({expr}, i, 1)) END), '')")
+
+
+SELLER_PREMIUM_FLAGS_SQL = f"""
+WITH t AS ({_SELLERS_SQL} ORDER BY total_revenue DESC NULLS LAST, seller_id ASC LIMIT 8)
+SELECT *, {sql_title_case('seller_city')} || '/' || seller_state AS seller_label,
+       avg(avg_price) OVER () AS avg_price_mean, coalesce(avg_price > avg(avg_price) OVER (), false) AS above_mean
+FROM t ORDER BY total_revenue DESC NULLS LAST, seller_id ASC
+"""
+
+SELLER_PERFORMANCE_MART_SQL = f"""
+WITH t AS ({_SELLERS_SQL})
+SELECT seller_id, seller_city, seller_state, {sql_title_case('seller_city')} || '/' || seller_state AS seller_label,
+       total_orders, total_items, total_revenue, avg_price, revenue_share_pct,
+       row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, seller_id ASC) AS revenue_rank
+FROM t
+"""
+
 SELLER_STATE_REVENUE_SHARE_SQL = f"""
 WITH j AS (SELECT s.seller_state, s.seller_id, i.order_item_id, CAST(i.price AS {SQL_MONEY}) AS price
            FROM raw_sellers s LEFT JOIN raw_order_items i ON s.seller_id = i.seller_id),
