@@ -80,3 +80,11 @@ def test_layers_upsert_replaces_by_key(spark, scratch):
     layers.upsert("staging", "t", v2, "k")
     assert once == sorted(rows(layers.read("staging", "t"))) == [("a", 1), ("b", 2), ("c", 2)]
     assert "t" in [r["tableName"] for r in layers.tables("staging").collect()]
+
+
+def test_profiling_run_stores_each_report(spark, data_dir, scratch):
+    from vitrine import jobs
+
+    listing = dict(rows(jobs.profiling_script_run(spark, os.path.join(data_dir, "sf0.001"), warehouse=scratch)))
+    assert len(listing) == 22 and listing["table_row_counts"] == 9
+    assert Layers(spark, scratch).read("profiling", "referential_integrity").count() == 6

@@ -406,40 +406,39 @@ def marts_layer_build(spark: SparkSession, source: str, warehouse: str | None =
 
 # --- whole runs -----------------------------------------------------------------------------
 
-def _run(sections: dict[str, DataFrame]) -> DataFrame:
-    """Evaluate every report of a run and list them with their row counts."""
-    return count_rows(sections, name_col="report", count_col="rows")
-
-
-def profiling_script_run(spark: SparkSession, source: str) -> DataFrame:
+PROFILING_SCRIPT = [
+    "table_row_counts", "nulls_order_items", "nulls_customers", "nulls_geolocation", "nulls_order_payments",
+    "nulls_order_reviews", "nulls_sellers", "nulls_orders", "nulls_products", "key_duplicates",
+    "price_range_profile", "order_status_share", "payment_mix", "category_revenue", "freight_ratio",
+    "referential_integrity", "date_validation", "geolocation_validation", "review_score_profile", "top_sellers",
+    "missing_category_impact", "price_outliers_sigma",
+]
+
+EXPLORATION_NOTEBOOK = [
+    "table_row_counts", "price_summary", "price_histogram", "price_freight_box_stats", "category_revenue_named",
+    "order_status_share", "minority_statuses", "payment_mix_defined", "freight_risk_tiers", "review_score_profile",
+    "seller_premium_flags", "price_outliers_iqr", "price_review_correlation", "satisfaction_tiers",
+    "price_review_trend", "monthly_seasonality", "seasonality_summary",
+]
+
+
+def _run(spark: SparkSession, source: str, warehouse: str | None, layer: str, reports: list[str]) -> DataFrame:
+    """Compute every report of a run and list them with their rows.
+
+    With a ``warehouse`` each report is also stored as a table of ``layer``;
+    without one the reports are evaluated together in one plan and only listed.
+    """
+    frames = {name: globals()[name](spark, source) for name in reports}
+    if warehouse is not None:
+        frames = Layers(spark, warehouse).write_many(layer, frames)
+    return count_rows(frames, name_col="report", count_col="rows")
+
+
+def profiling_script_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The whole raw-layer profiling script: every data-quality and business check, one row per report."""
-    reports = {
-        "table_row_counts": table_row_counts, "nulls_order_items": nulls_order_items,
-        "nulls_customers": nulls_customers, "nulls_geolocation": nulls_geolocation,
-        "nulls_order_payments": nulls_order_payments, "nulls_order_reviews": nulls_order_reviews,
-        "nulls_sellers": nulls_sellers, "nulls_orders": nulls_orders, "nulls_products": nulls_products,
-        "key_duplicates": key_duplicates, "price_range_profile": price_range_profile,
-        "order_status_share": order_status_share, "payment_mix": payment_mix,
-        "category_revenue": category_revenue, "freight_ratio": freight_ratio,
-        "referential_integrity": referential_integrity, "date_validation": date_validation,
-        "geolocation_validation": geolocation_validation, "review_score_profile": review_score_profile,
-        "top_sellers": top_sellers, "missing_category_impact": missing_category_impact,
-        "price_outliers_sigma": price_outliers_sigma,
-    }
-    return _run({name: fn(spark, source) for name, fn in reports.items()})
-
-
-def eda_notebook_run(spark: SparkSession, source: str) -> DataFrame:
-    """The whole exploratory analysis: distributions, mixes, freight, reviews, sellers, outliers, seasonality."""
-    reports = {
-        "table_row_counts": table_row_counts, "price_summary": price_summary, "price_histogram": price_histogram,
-        "price_freight_box_stats": price_freight_box_stats, "category_revenue_named": category_revenue_named,
-        "order_status_share": order_status_share, "minority_statuses": minority_statuses,
-        "payment_mix_defined": payment_mix_defined, "freight_risk_tiers": freight_risk_tiers,
-        "review_score_profile": review_score_profile, "seller_premium_flags": seller_premium_flags,
-        "price_outliers_iqr": price_outliers_iqr, "price_review_correlation": price_review_correlation,
-        "satisfaction_tiers": satisfaction_tiers, "price_review_trend": price_review_trend,
-        "monthly_seasonality": monthly_seasonality, "seasonality_summary": seasonality_summary,
-    }
-    return _run({name: fn(spark, source) for name, fn in reports.items()})
+    return _run(spark, source, warehouse, "profiling", PROFILING_SCRIPT)
+
 
+def eda_notebook_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The whole exploratory analysis: the numbers behind every chart of the notebook, one row per report."""
+    return _run(spark, source, warehouse, "exploration", EXPLORATION_NOTEBOOK)
