@@ -143,3 +143,10 @@ def test_latest_per_key_prefers_latest_non_null(spark):
                                 ("o2", None, "w"), ("o2", None, "w")], "k string, d string, v string")
     got = sorted(rows(latest_per_key(df, ["k"], [F.col("d")])))
     assert got == [("o1", "2018-01-02", "y"), ("o2", None, "w")]
+
+
+def test_sigma_on_identical_values_has_no_outliers(spark):
+    # 64 copies of 89.90: a double mean and deviation would put every copy just above the upper bound.
+    df = spark.createDataFrame([("a", 89.9)] * 64, "g string, v double")
+    r = sigma_bounds_count(df, "g", "v").first()
+    assert (r["_std"], r["_lower"], r["_upper"], r["outliers_above"], r["outliers_below"]) == (0.0, 89.9, 89.9, 0, 0)

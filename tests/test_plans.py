@@ -28,9 +28,10 @@ BATCH_JOBS = [
     "customer_repeat_cohorts",
 ]
 
-# Reports whose windows run over already aggregated rows (one row per status, type, score, state or top seller).
+# Reports whose windows run over already aggregated rows: one row per status, type, score, state or top
+# seller, or one row per (category, distinct price) for the outlier statistics.
 SMALL_WINDOWS = {"order_status_share", "minority_statuses", "payment_mix", "review_score_profile",
-                 "seller_premium_flags", "seller_state_revenue_share"}
+                 "seller_premium_flags", "seller_state_revenue_share", "price_outliers_sigma", "price_outliers_iqr"}
 
 
 def _plan(df) -> str:
