@@ -29,9 +29,10 @@ BATCH_JOBS = [
 ]
 
 # Reports whose windows run over already aggregated rows: one row per status, type, score, state or top
-# seller, or one row per (category, distinct price) for the outlier statistics.
+# seller, or one row per (group, distinct value) for the outlier and box statistics.
 SMALL_WINDOWS = {"order_status_share", "minority_statuses", "payment_mix", "review_score_profile",
-                 "seller_premium_flags", "seller_state_revenue_share", "price_outliers_sigma", "price_outliers_iqr"}
+                 "seller_premium_flags", "seller_state_revenue_share", "price_outliers_sigma", "price_outliers_iqr",
+                 "price_freight_box_stats"}
 
 
 def _plan(df) -> str:

@@ -7,7 +7,7 @@ aggregates that are broadcast back when rows need them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.quantiles import exact_quantile_array
@@ -36,23 +36,30 @@ def trim_at_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
     return attach(df, cut).where(F.col(value) <= F.col("_cut")).drop("_cut")
 
 
-def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int, trim_quantile: float | None = None) -> DataFrame:
     """Equal-width bins over [min, max] of ``value``: ``bin, lower, upper, total``.
 
     Bins are [a, b) except the last, which also takes the maximum. When every
     value is equal the range is widened by 0.5 on both sides. Empty bins are
-    present with 0, so there are always ``bins`` rows.
+    present with 0, so there are always ``bins`` rows. With ``trim_quantile``
+    only values at or below that interpolated quantile are binned.
+
+    The rows are first reduced to their value distribution (value -> count),
+    one scan; the quantile, the range and the bin counts are computed from it.
     """
-    v = F.col(value).cast("double")
-    rng = df.agg(F.min(v).alias("_mn"), F.max(v).alias("_mx")).select(
+    dist = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    if trim_quantile is not None:
+        cut = dist.agg(F.percentile(F.col("_v"), [float(trim_quantile)], F.col("_n"))[0].alias("_cut"))
+        dist = attach(dist, cut).where(F.col("_v") <= F.col("_cut")).drop("_cut")
+    rng = dist.agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx")).select(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
-    binned = attach(df.where(v.isNotNull()), rng).select(
-        F.least(F.floor(F.lit(bins) * (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))) + 1,
-                F.lit(bins)).cast("int").alias("bin")
-    )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("total"))
+    binned = attach(dist, rng).select(
+        F.least(F.floor(F.lit(bins) * (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))) + 1,
+                F.lit(bins)).cast("int").alias("bin"), "_n")
+    counts = binned.groupBy("bin").agg(F.sum("_n").alias("total"))
     frame = attach(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), rng)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     return frame.join(counts, "bin", "left").select(
@@ -67,24 +74,23 @@ def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFram
     """Per group: ``q1, median, q3, whisker_low, whisker_high, outliers`` over non-NULL values.
 
     Whiskers are the extreme values within ``k`` IQR of the quartiles; outliers
-    are the values beyond the whiskers.
+    are the values beyond the whiskers. Computed from the per-group value
+    distribution (value -> count): quartiles weighted by the counts through a
+    window over the group, so one task holds one group's distinct values.
     """
-    v = F.col(value).cast("double")
-    quart = df.groupBy(group).agg(exact_quantile_array(v, [0.25, 0.5, 0.75]).alias("_q")).select(
-        F.col(group).alias("_g"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
-    joined = df.where(v.isNotNull()).join(quart, df[group].eqNullSafe(quart["_g"]), "inner")
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
-    whiskers = joined.groupBy(group).agg(
-        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
+    dist = df.where(F.col(value).isNotNull()).groupBy(F.col(group), F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    q = F.percentile(F.col("_v"), [0.25, 0.5, 0.75], F.col("_n")).over(Window.partitionBy(group))
+    d = dist.select("*", q.alias("_q"))
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    lo_fence, hi_fence = q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)
+    v = F.col("_v")
+    return d.groupBy(group).agg(
+        F.first(q1).alias("q1"), F.first(F.col("_q")[1]).alias("median"), F.first(q3).alias("q3"),
         F.min(F.when(v >= lo_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= hi_fence, v)).alias("whisker_high"),
-        F.count_if(v < lo_fence).alias("_below"),
-        F.count_if(v > hi_fence).alias("_above"),
+        F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("_n")).otherwise(0)).cast("bigint").alias("outliers"),
     )
-    return whiskers.select(group, "q1", "median", "q3", "whisker_low", "whisker_high",
-                           (F.col("_below") + F.col("_above")).alias("outliers"))
 
 
 def linear_fit(x: str | Column, y: str | Column) -> tuple[Column, Column]:

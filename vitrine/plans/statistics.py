@@ -49,7 +49,7 @@ def price_trim_p95(typed: DataFrame, q: float = 0.95) -> DataFrame:
 
 def price_histogram(spark: SparkSession, typed: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins over the trimmed prices, with the untrimmed mean and median as markers."""
-    h = histogram(spark, price_trim_p95(typed), "price", bins)
+    h = histogram(spark, typed, "price", bins, trim_quantile=0.95)
     markers = typed.agg(F.avg("price").alias("mean_price"),
                         exact_quantile_array("price", [0.5])[0].alias("median_price"))
     return attach(h, markers).orderBy("bin")
