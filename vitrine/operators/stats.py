@@ -36,7 +36,20 @@ def trim_at_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
     return attach(df, cut).where(F.col(value) <= F.col("_cut")).drop("_cut")
 
 
-def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int, trim_quantile: float | None = None) -> DataFrame:
+def value_counts(df: DataFrame, value: str) -> DataFrame:
+    """The distribution of a column: ``_v`` (non-NULL value as double) and ``_n`` (rows holding it)."""
+    return df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+
+
+def distribution_mean_median(dist: DataFrame) -> DataFrame:
+    """One row, ``mean, median``, from a ``value_counts`` distribution."""
+    return dist.agg((F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"),
+                    F.percentile(F.col("_v"), [0.5], F.col("_n"))[0].alias("median"))
+
+
+def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int, trim_quantile: float | None = None,
+              dist: DataFrame | None = None) -> DataFrame:
     """Equal-width bins over [min, max] of ``value``: ``bin, lower, upper, total``.
 
     Bins are [a, b) except the last, which also takes the maximum. When every
@@ -46,9 +59,9 @@ def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int, trim_qu
 
     The rows are first reduced to their value distribution (value -> count),
     one scan; the quantile, the range and the bin counts are computed from it.
+    A distribution from ``value_counts`` may be passed in to share that scan.
     """
-    dist = df.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    dist = value_counts(df, value) if dist is None else dist
     if trim_quantile is not None:
         cut = dist.agg(F.percentile(F.col("_v"), [float(trim_quantile)], F.col("_n"))[0].alias("_cut"))
         dist = attach(dist, cut).where(F.col("_v") <= F.col("_cut")).drop("_cut")

@@ -16,7 +16,8 @@ from vitrine.functions.parsing import number
 from vitrine.operators.quantiles import exact_quantile_array
 from vitrine.operators.sampling import seeded_sample
 from vitrine.operators.shares import attach
-from vitrine.operators.stats import box_stats, histogram, linear_fit, pearson, trim_at_quantile
+from vitrine.operators.stats import (box_stats, distribution_mean_median, histogram, linear_fit, pearson,
+                                     trim_at_quantile, value_counts)
 from vitrine.plans.common import CATEGORY
 
 # Price bands for satisfaction analysis: edges in currency units and their labels.
@@ -49,9 +50,10 @@ def price_trim_p95(typed: DataFrame, q: float = 0.95) -> DataFrame:
 
 def price_histogram(spark: SparkSession, typed: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins over the trimmed prices, with the untrimmed mean and median as markers."""
-    h = histogram(spark, typed, "price", bins, trim_quantile=0.95)
-    markers = typed.agg(F.avg("price").alias("mean_price"),
-                        exact_quantile_array("price", [0.5])[0].alias("median_price"))
+    dist = value_counts(typed, "price")
+    h = histogram(spark, typed, "price", bins, trim_quantile=0.95, dist=dist)
+    markers = distribution_mean_median(dist).select(F.col("mean").alias("mean_price"),
+                                                    F.col("median").alias("median_price"))
     return attach(h, markers).orderBy("bin")
 
 
