@@ -58,3 +58,20 @@ def test_tiers_strict_and_inclusive(spark):
     df2 = spark.createDataFrame([(4.0,), (3.5,), (3.49,)], "s double")
     incl = [r[0] for r in df2.select(tier("s", [(4.0, "high"), (3.5, "medium")], "low", strict=False)).collect()]
     assert incl == ["high", "medium", "low"]
+
+
+def test_zone_free_seconds_and_literals(spark):
+    from datetime import datetime
+
+    from vitrine.functions.time import ntz_literal, seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # 2017-10-15 00:00 did not exist on Sao Paulo clocks (daylight saving started at midnight).
+        df = spark.createDataFrame([("2017-10-15 00:00:00", "2017-10-20 12:00:00")], "a string, b string").select(
+            timestamp("a").alias("a"), timestamp("b").alias("b"))
+        got = df.select(seconds_between(F.col("a"), F.col("b")), ntz_literal(datetime(2018, 10, 18))).first()
+        assert got[0] == 5 * 86400 + 12 * 3600 and got[1] == datetime(2018, 10, 18)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

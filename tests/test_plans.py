@@ -87,3 +87,19 @@ def test_div_half_up_matches_decimal(spark, pairs):
 
 def test_every_raw_table_has_a_declared_schema():
     assert sum(len(c) for c in RAW_COLUMNS.values()) == 52
+
+
+def test_reports_do_not_depend_on_session_zone_or_ansi(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    names = ["date_validation", "customer_rfm", "delivery_delay_profile", "monthly_seasonality",
+             "customer_repeat_cohorts", "price_range_profile"]
+    base = {n: sorted(rows(getattr(jobs, n)(spark, src)), key=repr) for n in names}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for n in names:
+            assert sorted(rows(getattr(jobs, n)(spark, src)), key=repr) == base[n], n
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import number, timestamp
 from vitrine.functions.rounding import div_half_up, pct
+from vitrine.functions.time import seconds_between
 from vitrine.plans.common import sql_half_up, sql_pct
 
 DAY_SECONDS = 86400
 REPEAT_WINDOW_DAYS = 90
 
 
-def _seconds(start, end):
-    return F.timestamp_diff("SECOND", start, end)
-
-
 def delivery_delay_profile(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state and purchase month: delivered orders, mean delivery days, days against the estimate, late share.
 
@@ -39,8 +36,8 @@ def delivery_delay_profile(orders: DataFrame, customers: DataFrame) -> DataFrame
     j = o.join(states, "customer_id", "left").withColumn("month", F.trunc(F.to_date("p"), "month"))
     g = j.groupBy("customer_state", "month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum(_seconds(F.col("p"), F.col("d"))).alias("_deliver"),
-        F.sum(_seconds(F.col("e"), F.col("d"))).alias("_vs_est"), F.count("e").alias("_ne"),
+        F.sum(seconds_between(F.col("p"), F.col("d"))).alias("_deliver"),
+        F.sum(seconds_between(F.col("e"), F.col("d"))).alias("_vs_est"), F.count("e").alias("_ne"),
         F.count_if(F.col("d") > F.col("e")).alias("_late"),
     )
     return g.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import money, number, timestamp
 from vitrine.functions.rounding import money_avg, money_double, pct, round2
+from vitrine.functions.time import ntz_literal
 from vitrine.operators.profiling import column_profile, key_duplicates, null_counts, orphan_rows, row_counts, sum_where
 from vitrine.plans.common import SQL_MONEY, sql_money_avg, sql_pct, sql_round2
 from vitrine.sources.raw import RAW_COLUMNS
@@ -107,7 +108,7 @@ def referential_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def date_validation(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Purchase range, purchases after ``as_of`` (default: now), and delivery or approval before purchase."""
-    now: Column = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    now: Column = ntz_literal(as_of) if as_of is not None else F.localtimestamp()
     t = orders.select(timestamp("order_purchase_timestamp").alias("p"),
                       timestamp("order_approved_at").alias("a"),
                       timestamp("order_delivered_customer_date").alias("d"))
