@@ -103,3 +103,21 @@ def test_rfm_segments_cover_every_person_and_rank_by_value(spark, source):
     assert seg.count() == rfm.count()
     means = [r[1] for r in seg.groupBy("segment").agg(F.avg("monetary")).orderBy("segment").collect()]
     assert means == sorted(means, reverse=True) and len(means) == 4
+
+
+def test_rfm_segments_recover_separated_groups(spark):
+    from vitrine.plans.customers import rfm_segments
+
+    # Made-up persons in four well separated groups of recency, frequency and spend.
+    rng = np.random.default_rng(5)
+    centres = [(20, 1, 30.0), (400, 1, 40.0), (60, 6, 900.0), (250, 3, 5000.0)]
+    data = []
+    for g, (r, f, m) in enumerate(centres):
+        for i in range(60):
+            data.append((f"p{g}_{i}", int(r + rng.integers(-5, 6)), int(f), float(m * (1 + rng.uniform(-0.05, 0.05))), g))
+    df = spark.createDataFrame(data, "customer_unique_id string, recency_days long, frequency long, monetary double, g int")
+    seg = rfm_segments(df.drop("g")).join(df.select("customer_unique_id", "g"), "customer_unique_id")
+    pairs = set(rows(seg.select("g", "segment").distinct()))
+    assert len(pairs) == 4 and len({p[0] for p in pairs}) == 4 and len({p[1] for p in pairs}) == 4
+    by_value = dict(rows(seg.groupBy("segment").agg(F.avg("monetary"))))
+    assert sorted(by_value, key=by_value.get, reverse=True) == [0, 1, 2, 3]
