@@ -414,7 +414,7 @@ PROFILING_SCRIPT = [
     "missing_category_impact", "price_outliers_sigma",
 ]
 
-EXPLORATION_NOTEBOOK = [
+EXPLORATORY_ANALYSIS = [
     "table_row_counts", "price_summary", "price_histogram", "price_freight_box_stats", "category_revenue_named",
     "order_status_share", "minority_statuses", "payment_mix_defined", "freight_risk_tiers", "review_score_profile",
     "seller_premium_flags", "price_outliers_iqr", "price_review_correlation", "satisfaction_tiers",
@@ -440,5 +440,5 @@ def profiling_script_run(spark: SparkSession, source: str, warehouse: str | None
 
 
 def eda_notebook_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The whole exploratory analysis: the numbers behind every chart of the notebook, one row per report."""
-    return _run(spark, source, warehouse, "exploration", EXPLORATION_NOTEBOOK)
+    """The whole exploratory analysis: the numbers behind every exploratory chart, one row per report."""
+    return _run(spark, source, warehouse, "exploration", EXPLORATORY_ANALYSIS)
