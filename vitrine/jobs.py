@@ -298,6 +298,11 @@ def customer_repeat_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return operations.customer_repeat_cohorts(t.orders, t.customers)
 
 
+def freight_by_distance(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return operations.freight_by_distance(t.order_items, t.orders, t.customers, t.sellers, t.geolocation)
+
+
 # --- raw layer ------------------------------------------------------------------------------
 
 def raw_layer_tables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.parsing import number, timestamp
-from vitrine.functions.rounding import div_half_up, pct
+from vitrine.functions.bands import band_label
+from vitrine.functions.parsing import money, number, timestamp
+from vitrine.functions.rounding import cents, div_half_up, money_avg, pct, round2
 from vitrine.functions.time import seconds_between
-from vitrine.plans.common import sql_half_up, sql_pct
+from vitrine.plans.common import SQL_MONEY, sql_cents, sql_half_up, sql_money_avg, sql_pct, sql_round2
+from vitrine.plans.profiling import LAT_MAX, LAT_MIN, LNG_MAX, LNG_MIN
 
 DAY_SECONDS = 86400
 REPEAT_WINDOW_DAYS = 90
@@ -92,6 +94,62 @@ def customer_repeat_cohorts(orders: DataFrame, customers: DataFrame, days: int =
                     pct("repeat_customers", "customers").alias("repeat_pct")).orderBy("cohort_month")
 
 
+# Distance bands in kilometres: [0, 100), [100, 500), [500, 1000), [1000, ...).
+DISTANCE_EDGES_KM = [0, 100, 500, 1000]
+DISTANCE_LABELS = ["0-100 km", "100-500 km", "500-1000 km", "1000+ km"]
+EARTH_RADIUS_KM = 6371.0
+
+
+def zip_centroids(geo: DataFrame) -> DataFrame:
+    """Mean coordinates per zip prefix over points inside the country's bounding box."""
+    lat, lng = number("geolocation_lat"), number("geolocation_lng")
+    pts = geo.select("geolocation_zip_code_prefix", lat.alias("lat"), lng.alias("lng")).where(
+        F.col("lat").between(LAT_MIN, LAT_MAX) & F.col("lng").between(LNG_MIN, LNG_MAX))
+    return pts.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(
+        F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+
+
+def haversine_km(lat1, lng1, lat2, lng2):
+    """Great-circle distance in kilometres between two points given in degrees."""
+    dlat, dlng = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def freight_by_distance(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+                        geo: DataFrame) -> DataFrame:
+    """Per customer-seller distance band: items, mean distance, mean price and freight, freight burden.
+
+    Each item is placed at its seller's and its customer's zip prefix (the mean
+    of the prefix's valid coordinate points); items whose either end has no
+    coordinates are left out. Orders and customers are reduced to one row per
+    key first, so repeated extract rows never multiply items, and the zip
+    centroids are a per-prefix aggregate (a prefix with a tenth of all points is
+    one row).
+    """
+    cent = zip_centroids(geo)
+    order_customer = orders.groupBy("order_id").agg(F.max("customer_id").alias("customer_id"))
+    customer_zip = customers.groupBy("customer_id").agg(F.max("customer_zip_code_prefix").alias("c_zip"))
+    seller_zip = sellers.groupBy("seller_id").agg(F.max("seller_zip_code_prefix").alias("s_zip"))
+    t = items.select("order_id", "seller_id", money("price").alias("price"), money("freight_value").alias("freight"))
+    j = (t.join(order_customer, "order_id").join(customer_zip, "customer_id").join(seller_zip, "seller_id")
+         .join(cent.select(F.col("zip").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")), "c_zip")
+         .join(cent.select(F.col("zip").alias("s_zip"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")), "s_zip"))
+    d = j.withColumn("km", haversine_km(F.col("c_lat"), F.col("c_lng"), F.col("s_lat"), F.col("s_lng")))
+    band = None
+    for i, edge in reversed(list(enumerate(DISTANCE_EDGES_KM, start=1))):
+        band = F.when(F.col("km") >= edge, F.lit(i)) if band is None else band.when(F.col("km") >= edge, F.lit(i))
+    g = d.withColumn("band", band).groupBy("band").agg(
+        F.count(F.lit(1)).alias("total_items"), F.avg("km").alias("_km"),
+        F.sum("price").alias("_ps"), F.count("price").alias("_pn"),
+        F.sum("freight").alias("_fs"), F.count("freight").alias("_fn"))
+    ratio = div_half_up(F.lit(100).cast("decimal(38,0)") * cents("_fs") * F.col("_pn").cast("decimal(38,0)"),
+                        F.col("_fn").cast("decimal(38,0)") * cents("_ps"))
+    return g.select(F.col("band").cast("int").alias("band"), band_label("band", DISTANCE_LABELS).alias("distance_range"),
+                    "total_items", round2("_km").alias("avg_distance_km"), money_avg("_ps", "_pn").alias("avg_price"),
+                    money_avg("_fs", "_fn").alias("avg_freight"), ratio.alias("freight_ratio_pct")).orderBy("band")
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 DELIVERY_DELAY_PROFILE_SQL = f"""
@@ -134,3 +192,28 @@ SELECT date_trunc('month', first)::DATE AS cohort_month, count(*) AS customers,
        {sql_pct('count(CASE WHEN n >= 2 THEN 1 END)', 'count(*)')} AS repeat_pct
 FROM w GROUP BY 1 ORDER BY 1
 """
+
+FREIGHT_BY_DISTANCE_SQL = f"""
+WITH cent AS (SELECT geolocation_zip_code_prefix AS zip, avg(lat) AS lat, avg(lng) AS lng FROM (
+                SELECT geolocation_zip_code_prefix, CAST(geolocation_lat AS DOUBLE) AS lat,
+                       CAST(geolocation_lng AS DOUBLE) AS lng FROM raw_geolocation)
+              WHERE lat BETWEEN {LAT_MIN} AND {LAT_MAX} AND lng BETWEEN {LNG_MIN} AND {LNG_MAX} GROUP BY 1),
+oc AS (SELECT order_id, max(customer_id) AS customer_id FROM raw_orders GROUP BY 1),
+cz AS (SELECT customer_id, max(customer_zip_code_prefix) AS c_zip FROM raw_customers GROUP BY 1),
+sz AS (SELECT seller_id, max(seller_zip_code_prefix) AS s_zip FROM raw_sellers GROUP BY 1),
+j AS (SELECT CAST(i.price AS {SQL_MONEY}) AS price, CAST(i.freight_value AS {SQL_MONEY}) AS freight,
+             c.lat AS c_lat, c.lng AS c_lng, s.lat AS s_lat, s.lng AS s_lng
+      FROM raw_order_items i JOIN oc USING (order_id) JOIN cz USING (customer_id) JOIN sz USING (seller_id)
+      JOIN cent c ON c.zip = cz.c_zip JOIN cent s ON s.zip = sz.s_zip),
+d AS (SELECT *, {2 * EARTH_RADIUS_KM} * asin(sqrt(pow(sin(radians(s_lat - c_lat) / 2), 2)
+             + cos(radians(c_lat)) * cos(radians(s_lat)) * pow(sin(radians(s_lng - c_lng) / 2), 2))) AS km FROM j),
+b AS (SELECT *, CASE WHEN km >= 1000 THEN 4 WHEN km >= 500 THEN 3 WHEN km >= 100 THEN 2 WHEN km >= 0 THEN 1 END
+             AS band FROM d)
+SELECT band::INTEGER AS band, ['0-100 km', '100-500 km', '500-1000 km', '1000+ km'][band] AS distance_range,
+       count(*) AS total_items, {sql_round2('avg(km)')} AS avg_distance_km,
+       {sql_money_avg('sum(price)', 'count(price)')} AS avg_price,
+       {sql_money_avg('sum(freight)', 'count(freight)')} AS avg_freight,
+       {sql_half_up(f"100 * {sql_cents('sum(freight)')} * count(price)", f"count(freight) * {sql_cents('sum(price)')}")}
+         AS freight_ratio_pct
+FROM b GROUP BY band ORDER BY band
+"""
