@@ -88,3 +88,29 @@ def test_profiling_run_stores_each_report(spark, data_dir, scratch):
     listing = dict(rows(jobs.profiling_script_run(spark, os.path.join(data_dir, "sf0.001"), warehouse=scratch)))
     assert len(listing) == 22 and listing["table_row_counts"] == 9
     assert Layers(spark, scratch).read("profiling", "referential_integrity").count() == 6
+
+
+def test_staging_orders_job_merges_by_order_id(spark, scratch):
+    from vitrine import jobs
+    from vitrine.sources.raw import raw_schema
+
+    def extract(folder, records):
+        cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+        data = [tuple(r.get(c) for c in cols) for r in records]
+        spark.createDataFrame(data, raw_schema("orders")).write.mode("overwrite").parquet(f"{folder}/raw_orders.parquet")
+        return folder
+
+    def order(oid, delivered):
+        return {"order_id": oid, "customer_id": "c", "order_status": "delivered",
+                "order_purchase_timestamp": "2018-01-01 00:00:00", "order_delivered_customer_date": delivered,
+                "order_estimated_delivery_date": "2018-02-01 00:00:00"}
+
+    wh = f"{scratch}/wh"
+    first = extract(f"{scratch}/e1", [order("a", "2018-01-05 00:00:00"), order("b", None)])
+    once = sorted(rows(jobs.staging_orders(spark, first, warehouse=wh).select("order_id", "order_delivered_customer_date")))
+    again = sorted(rows(jobs.staging_orders(spark, first, warehouse=wh).select("order_id", "order_delivered_customer_date")))
+    assert once == again and len(once) == 2
+    newer = extract(f"{scratch}/e2", [order("b", "2018-01-09 00:00:00")])
+    merged = dict(rows(jobs.staging_orders(spark, newer, warehouse=wh).select("order_id", "order_delivered_customer_date")))
+    assert len(merged) == 2 and str(merged["b"]) == "2018-01-09 00:00:00" and str(merged["a"]) == "2018-01-05 00:00:00"
