@@ -105,11 +105,6 @@ def column_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     return prof
 
 
-def count_where(cond: Column) -> Column:
-    """Rows where ``cond`` holds; 0 when none (NULL conditions do not count)."""
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
 def sum_where(cond: Column) -> Column:
     """Rows where ``cond`` holds, but NULL (not 0) when none qualifies."""
     return F.sum(F.when(cond, F.lit(1))).cast("bigint")
