@@ -6,7 +6,8 @@ being late, so no watermark is used. Two streaming queries keep the table:
 
 1. **Pairing.** A stream-stream inner join on ``order_id`` emits every
    (delivered order row, item row) pair exactly once, whichever side arrives
-   second; a streaming de-duplication on (``order_id``, month) emits each
+   second; it is salted so that no single order's items pile up in one task.
+   A streaming de-duplication on (``order_id``, month) emits each
    order's first delivered row per month. Both branches append to one Parquet
    file sink. Without a cutoff the join keeps every row of both sides in its
    state (on a cluster the RocksDB state store keeps it off the heap).
@@ -30,6 +31,9 @@ from vitrine.functions.parsing import money, timestamp
 from vitrine.functions.rounding import div_half_up
 from vitrine.streaming.file_ingest import extract_stream
 
+# Buckets an order's items are spread over in the stream join (each order row is held this many times).
+SALT_BUCKETS = 4
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("is_order", T.LongType()),
     T.StructField("is_pair", T.LongType()), T.StructField("cents", T.LongType()),
@@ -44,17 +48,26 @@ def order_events(orders: DataFrame) -> DataFrame:
         "order_id", F.trunc(F.to_date(ts), "month").alias("month")).where(F.col("month").isNotNull())
 
 
-def item_events(items: DataFrame) -> DataFrame:
-    """Item rows as (order_id, price in cents, 1 if priced)."""
+def item_events(items: DataFrame, salt_buckets: int = 1) -> DataFrame:
+    """Item rows as (order_id, price in cents, 1 if priced, salt bucket from a hash of the row)."""
     cents = (money("price") * 100).cast("long")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in items.columns if not c.startswith("_")]), F.lit(salt_buckets))
     return items.select("order_id", cents.alias("cents"),
-                        F.when(cents.isNotNull(), 1).otherwise(0).cast("long").alias("priced"))
+                        F.when(cents.isNotNull(), 1).otherwise(0).cast("long").alias("priced"),
+                        salt.cast("int").alias("_salt"))
+
 
+def monthly_pairs(orders: DataFrame, items: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Pairs of delivered order rows with their items, plus one marker row per (order, month).
 
-def monthly_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of delivered order rows with their items, plus one marker row per (order, month)."""
-    o, i = order_events(orders), item_events(items)
-    pairs = o.join(i, "order_id", "inner").select(
+    The join is salted: every order row is copied into ``salt_buckets`` buckets
+    and every item row goes to one bucket picked by a hash of its values, so an
+    order with a huge number of items is spread over that many tasks while each
+    (order row, item row) pair still meets exactly once.
+    """
+    o, i = order_events(orders), item_events(items, salt_buckets)
+    o_salted = o.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    pairs = o_salted.join(i, ["order_id", "_salt"], "inner").select(
         "month", F.lit(0).cast("long").alias("is_order"), F.lit(1).cast("long").alias("is_pair"),
         F.coalesce(F.col("cents"), F.lit(0)).cast("long").alias("cents"), "priced")
     firsts = o.dropDuplicates(["order_id", "month"]).select(
