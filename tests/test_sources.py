@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.sources.csv_extracts import bulk_load, incremental_load, loaded_files_report, read_extract
 from vitrine.sources.layers import Layers
