@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "customer_rfm", "key_duplicates", "price_range_profile", "null_profile_all", "price_summary",
     "price_histogram", "price_freight_box_stats", "price_review_correlation", "satisfaction_tiers",
     "seeded_sample", "price_review_trend", "delivery_delay_profile", "seller_review_scores",
-    "customer_repeat_cohorts", "freight_by_distance",
+    "customer_repeat_cohorts", "freight_by_distance", "payment_installments_profile", "untranslated_categories",
 ]
 
 # Reports whose windows run over already aggregated rows: one row per status, type, score, state or top

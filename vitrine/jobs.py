@@ -180,6 +180,15 @@ def payment_mix_defined(spark: SparkSession, source: str) -> DataFrame:
     return business.payment_mix(_t(spark, source).order_payments, defined_only=True)
 
 
+def payment_installments_profile(spark: SparkSession, source: str) -> DataFrame:
+    return business.payment_installments_profile(_t(spark, source).order_payments)
+
+
+def untranslated_categories(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return pricing.untranslated_categories(t.order_items, t.products, t.category_translation)
+
+
 def review_score_profile(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return business.review_score_profile(t.order_reviews, t.order_items)

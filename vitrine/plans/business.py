@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.parsing import money
+from vitrine.functions.parsing import integer, money
 from vitrine.functions.rounding import cents, div_half_up, money_avg, money_double
 from vitrine.functions.text import title_case
 from vitrine.operators.shares import share_of_total, top_k, with_scalars
@@ -173,6 +173,25 @@ def monthly_kpi(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> Data
         F.coalesce(F.col("reviews"), F.lit(0)).cast("bigint").alias("reviews"), "avg_review_score").orderBy("month")
 
 
+def payment_installments_profile(payments: DataFrame) -> DataFrame:
+    """Per exact payment type: payments, mean and greatest installments, share paid at once, total value.
+
+    Installments are whole numbers from text (a present non-integer fails the
+    job); the mean is exact and rounded half up, the share is of payments with
+    exactly one installment. Ordered by payments descending, then type, NULL last.
+    """
+    p = payments.select("payment_type", integer("payment_installments").alias("n"),
+                        money("payment_value").alias("v"))
+    g = p.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("n").alias("_ns"), F.count("n").alias("_nc"),
+        F.max("n").alias("max_installments"), F.count_if(F.col("n") == 1).alias("_single"),
+        F.sum("v").alias("_v"))
+    return g.select("payment_type", "payments", div_half_up("_ns", "_nc").alias("avg_installments"),
+                    "max_installments", div_half_up(F.col("_single") * 100, "payments").alias("single_payment_pct"),
+                    money_double("_v").alias("total_value")).orderBy(
+        F.col("payments").desc(), F.col("payment_type").asc_nulls_last())
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 ORDER_STATUS_SHARE_SQL = f"""
@@ -290,3 +309,12 @@ SELECT m.month, total_orders, total_items, total_revenue, avg_price, coalesce(re
        avg_review_score
 FROM m LEFT JOIN rm ON m.month = rm.month ORDER BY m.month
 """
+
+PAYMENT_INSTALLMENTS_PROFILE_SQL = f"""
+WITH p AS (SELECT payment_type, CAST(payment_installments AS INTEGER) AS n,
+                  CAST(payment_value AS {SQL_MONEY}) AS v FROM raw_order_payments)
+SELECT payment_type, count(*) AS payments, {sql_half_up('sum(n)', 'count(n)')} AS avg_installments,
+       max(n) AS max_installments, {sql_pct('count(CASE WHEN n = 1 THEN 1 END)', 'count(*)')} AS single_payment_pct,
+       sum(v)::DOUBLE AS total_value
+FROM p GROUP BY payment_type ORDER BY payments DESC, payment_type ASC NULLS LAST
+"""
