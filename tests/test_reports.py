@@ -190,3 +190,21 @@ def test_staging_reviews_fill_no_comment_and_keep_text(spark):
     got = sorted(rows(staging.staging_order_reviews(reviews).select("order_id", "review_score",
                                                                     "review_comment_title", "review_comment_message")))
     assert got == [("o1", 4, "no comment", msg), ("o2", 5, "no comment", "no comment")]
+
+
+def test_haversine_matches_python(spark):
+    import math
+
+    from vitrine.plans.operations import EARTH_RADIUS_KM, haversine_km
+
+    pts = [(-23.55, -46.63, -22.91, -43.17), (-3.1, -60.0, -30.03, -51.23), (-15.8, -47.9, -15.8, -47.9)]
+
+    def brute(a, b, c, d):
+        p1, p2, dl, dg = math.radians(a), math.radians(c), math.radians(c - a), math.radians(d - b)
+        h = math.sin(dl / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dg / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(h))
+
+    df = spark.createDataFrame(pts, "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert all(abs(g - brute(*p)) < 1e-6 for g, p in zip(got, pts))
+    assert 355 < got[0] < 362 and got[2] == 0.0
