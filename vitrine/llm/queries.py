@@ -7,22 +7,30 @@ row for each document, page or piece, with digests in place of long outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import quality, sharding
+from vitrine.llm import packing, quality, sharding, token_counts
 
 SHARDS = 24
+MOST_TOKENS = 1024
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
-def _body() -> F.Column:
+def _body() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def _vocabulary(name: str) -> str:
+    """Path of a public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """Documents dealt over 24 shards by their id, with the shard each would have among 25."""
     docs = _table(spark, source, "documents").select(
@@ -41,3 +49,18 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     docs = _table(spark, source, "documents").select("doc_id", "text", "lang", "source")
     return quality.judged(docs, keep_text=False).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether it exceeds 1,024 tokens."""
+    tokens = token_counts.token_count(F.col("text"), _vocabulary("byte_bpe_50k.json"))
+    return _table(spark, source, "documents").select(
+        "doc_id", F.octet_length(_body()).cast("long").alias("n_bytes"), tokens.alias("n_tokens"),
+    ).withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def packed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2,048 tokens."""
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    return packing.packed(docs, _vocabulary("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
