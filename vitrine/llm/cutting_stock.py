@@ -50,25 +50,39 @@ def _first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
     return patterns, uses
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan by whole rows. The driver's threaded linear algebra can stall beside a Spark session."""
+    n = len(matrix)
+    both = np.hstack([matrix, np.eye(n)])
+    for i in range(n):
+        k = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, k]] = both[[k, i]]
+        both[i] /= both[i, i]
+        factors = both[:, i].copy()
+        factors[i] = 0
+        both -= np.outer(factors, both[i])
+    return both[:, n:]
+
+
 def _relaxed(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one a column) and their fractional use counts, by the revised simplex method."""
     patterns, uses = _first_patterns(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns)
+    inverse = _inverse(patterns)
     # Steadier than the prices of one step: the mean with those that gave the best bound so far.
-    steady, fewest = sizes / capacity, float(demand @ sizes) / capacity
+    steady, fewest = sizes / capacity, float((demand * sizes).sum()) / capacity
     for step in range(200 * len(sizes)):
         if uses.sum() <= fewest * (1 + GAP):
             break
         prices = np.maximum(inverse.sum(axis=0), 0)
         for guess in ((steady + prices) / 2, prices):
             value, mix = _best_pattern(sizes, guess, capacity)
-            if (bound := float(guess @ demand) / value) > fewest:
+            if (bound := float((guess * demand).sum()) / value) > fewest:
                 steady, fewest = guess, bound
-            if inverse.sum(axis=0) @ mix > 1 + GAP / 2:
+            if (inverse.sum(axis=0) * mix).sum() > 1 + GAP / 2:
                 break
         else:
             break
-        change = inverse @ mix
+        change = (inverse * mix).sum(axis=1)
         ratio = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
         leave = int(ratio.argmin())
         amount = ratio[leave]
@@ -76,7 +90,7 @@ def _relaxed(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.n
         uses[leave] = amount
         patterns[:, leave] = mix
         if step % 50 == 49:
-            inverse = np.linalg.inv(patterns)
+            inverse = _inverse(patterns)
         else:
             row = inverse[leave] / change[leave]
             inverse = inverse - np.outer(change, row)
