@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import packing, quality, sharding, token_counts
+from vitrine.llm import main_text, near_duplicates, packing, quality, sharding, token_counts
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -64,3 +64,15 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
     docs = _table(spark, source, "documents").select("doc_id", "text")
     return packing.packed(docs, _vocabulary("word_bpe_49k.json")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near copies."""
+    groups = near_duplicates.grouped_by_fingerprint(_table(spark, source, "documents").select("doc_id", "text"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, source, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
