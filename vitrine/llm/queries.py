@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import main_text, near_duplicates, packing, quality, sharding, token_counts
+from vitrine.llm import byte_pairs, main_text, near_duplicates, packing, quality, sharding, token_counts
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -76,3 +76,13 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, source, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's byte-level BPE ids, and what they decode to, as digests."""
+    vocabulary = byte_pairs.BytePairs(spark, _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, source, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
