@@ -1,105 +1,81 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding from a file of ranks.
 
-A text is split by the vocabulary's pattern. Each distinct word of a run of
-pieces starts as single bytes, and a fold joins the neighbouring pair of lowest
-rank until no pair has one. Ranks are a literal in the plan: small maps in an
-array, found by the pair's hash, as a lookup in one large map would walk
-through it. Decoding looks the ids' bytes up and joins them.
+A text is cut where the vocabulary's split pattern always cuts, and each distinct
+part is encoded once: its bytes are merged by rank, and a worker keeps the ids of
+the parts it has met, up to a fixed number. Decoding looks the ids' bytes up and
+joins them.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
-from pyspark.sql import Column, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space in the pattern is Unicode's, which \s leaves out in Java.
-SPACE = r"\t-\r \x85\xA0  -     　"
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|[" + SPACE + r"]+(?![^" + SPACE
-         + r"])|[" + SPACE + "]+")
-BUCKETS = 1 << 16
-RUN = 512
-NO_RANK = (1 << 31) - 1
+from vitrine.llm.token_counts import SPLIT
+
+REMEMBERED = 600_000
+# Unicode's white space. Python's \s has four control characters more.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# Parts that the split pattern never reaches across: visible text with the space before it, or white space.
+PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+class PartIds(dict):
+    """Part of a text -> its ids as packed 32-bit integers."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.merged = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.merged(part)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[part] = packed = np.array(ids, np.int32).tobytes()
+        return packed
 
 
 @lru_cache(maxsize=2)
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes -> id from a file of base64 tokens and ranks."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
-
-def _bucket(token: Column) -> Column:
-    return F.xxhash64(token).bitwiseAND(BUCKETS - 1).cast("int")
-
-
-class BytePairs:
-    """Encoder and decoder for one rank file; its literals hold the whole vocabulary, a few megabytes."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        ranks = read_ranks(path)
-        # Spark hashes the tokens, so that the buckets are those its expressions will look in.
-        tokens = spark.createDataFrame([(bytearray(t), r) for t, r in ranks.items()], "token binary, rank int")
-        maps: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-        for row in tokens.select(_bucket(F.col("token")).alias("b"), F.hex("token").alias("t"), "rank").collect():
-            maps[row["b"]][row["t"]] = row["rank"]
-        self._ranks = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-        by_id = [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            by_id[rank] = token.hex()
-        self._tokens = F.split(F.lit(",".join(by_id)), ",")
-        self._bytes = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<int>")
-
-    def _rank(self, token: Column) -> Column:
-        return F.try_element_at(F.get(self._ranks, _bucket(token)), F.hex(token))
-
-    def _word(self, word: Column) -> Column:
-        """Ids of one word given as bytes."""
-
-        def join(parts: Column, _: Column) -> Column:
-            pairs = F.transform(parts, lambda p, i: F.struct(
-                F.coalesce(self._rank(F.concat(p["b"], F.get(parts, i + 1)["b"])), F.lit(NO_RANK)).alias("rank"),
-                i.alias("i")))
-
-            def joined(low: Column) -> Column:
-                i = low["i"]
-                pair = F.struct(F.concat(F.get(parts, i)["b"], F.get(parts, i + 1)["b"]).alias("b"),
-                                low["rank"].alias("id"))
-                return F.when(low["rank"] == NO_RANK, parts).otherwise(F.concat(
-                    F.slice(parts, F.lit(1), i), F.array(pair), F.slice(parts, i + 3, F.size(parts))))
-
-            return F.get(F.transform(F.array(F.array_min(pairs)), joined), F.lit(0))
-
-        length = F.octet_length(word)
-        single = F.transform(F.sequence(F.lit(1), length), lambda i: F.struct(
-            F.substring(word, i, F.lit(1)).alias("b"),
-            F.get(self._bytes, F.conv(F.hex(F.substring(word, i, F.lit(1))), 16, 10).cast("int")).alias("id")))
-        steps = F.when(length > 1, F.sequence(F.lit(2), length)).otherwise(F.array().cast("array<int>"))
-        merged = F.aggregate(steps, single, join, lambda parts: parts["id"])
-        return F.get(F.transform(F.array(self._rank(word)), lambda whole: F.when(
-            whole.isNotNull(), F.array(whole)).otherwise(merged)), F.lit(0))
-
-    def encode(self, text: Column) -> Column:
-        """Ids of a whole text. Special strings are ordinary text; a null or empty text has no ids."""
-        pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
-
-        def run(some: Column) -> Column:
-            words = F.array_distinct(some)
-            known = F.struct(words.alias("words"), F.transform(words, lambda w: self._word(w.cast("binary"))).alias("ids"))
-            return F.get(F.transform(F.array(known), lambda k: F.flatten(F.transform(some, lambda p: F.get(
-                k["ids"], F.array_position(k["words"], p).cast("int") - 1)))), F.lit(0))
-
-        def runs(all_pieces: Column) -> Column:
-            starts = F.when(F.size(all_pieces) > 0, F.sequence(F.lit(1), F.size(all_pieces), F.lit(RUN))).otherwise(
-                F.array().cast("array<int>"))
-            return F.flatten(F.transform(starts, lambda s: F.get(
-                F.transform(F.array(F.slice(all_pieces, s, F.lit(RUN))), run), F.lit(0))))
-
-        return F.get(F.transform(F.array(pieces), runs), F.lit(0))
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ``ids`` stand for."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""))
+def part_ids(path: str) -> PartIds:
+    """One memory per worker and rank file."""
+    return PartIds(path)
+
+
+def encode(text: Column, path: str) -> Column:
+    """Ids of each whole text by the ranks in ``path``, which executors can open.
+
+    Special strings are ordinary text. A null or empty text has no ids.
+    """
+
+    @F.pandas_udf("array<int>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = part_ids(path)
+        for texts in batches:
+            yield pd.Series([
+                np.frombuffer(b"".join(map(known.__getitem__, PARTS.findall(t or ""))), np.int32) for t in texts
+            ], dtype=object)
+
+    return encoded(text)
+
+
+def decode(ids: Column, path: str) -> Column:
+    """The bytes that an array of ids stands for."""
+
+    @F.pandas_udf("binary")
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = part_ids(path).tokens
+        for rows in batches:
+            yield pd.Series([b"".join(map(tokens.__getitem__, row.tolist())) for row in rows], dtype=object)
+
+    return decoded(ids)

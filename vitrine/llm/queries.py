@@ -80,9 +80,9 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Every document's byte-level BPE ids, and what they decode to, as digests."""
-    vocabulary = byte_pairs.BytePairs(spark, _vocabulary("byte_bpe_multi_50k.tiktoken"))
-    encoded = _table(spark, source, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    ids = _table(spark, source, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids"))
+    return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -14,7 +14,7 @@ import numpy as np
 
 from vitrine.llm.token_counts import byte_letters
 
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 # Chunks of visible ASCII and precomposed Latin letters, where lower-casing and normalisation act letter by letter.
 LATIN = "A-Za-zÀ-ÖØ-öø-įĴ-ž"
 PLAIN = re.compile(f"[!-~{LATIN}]+")
