@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, main_text, near_duplicates, packing, quality, sharding, token_counts
+from vitrine.llm import byte_pairs, language_model, main_text, near_duplicates, packing, quality, sharding, token_counts
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -86,3 +86,10 @@ def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability by a model learnt from six sevenths of the documents."""
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return language_model.scored(docs, held_out)
