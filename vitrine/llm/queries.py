@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, language_model, main_text, near_duplicates, packing, quality, sharding, token_counts
+from vitrine.llm import byte_pairs, fingerprints, language_model, main_text, near_duplicates, packing, quality, sharding, token_counts
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -93,3 +93,8 @@ def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     docs = _table(spark, source, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return language_model.scored(docs, held_out)
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited version and with the next document."""
+    return fingerprints.compared_with_next(_table(spark, source, "documents").select("doc_id", "text"))
