@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs, fingerprints, language_model, main_text, near_duplicates, packing, quality, sharding, token_counts
+from vitrine.llm import (
+    byte_pairs, fingerprints, language_model, main_text, near_duplicates, packing, personal_data, quality, sharding,
+    token_counts,
+)
 
 SHARDS = 24
 MOST_TOKENS = 1024
@@ -98,3 +101,19 @@ def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited version and with the next document."""
     return fingerprints.compared_with_next(_table(spark, source, "documents").select("doc_id", "text"))
+
+
+def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the patterns' spans, and all spans."""
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.found_spans(F.col("text"), personal_data.train(docs)).alias("f"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("f.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("f.base").cast("binary"), 256).alias("base_sha256"),
+                        joined("f.spans").alias("spans"))
