@@ -75,3 +75,17 @@ def test_zone_free_seconds_and_literals(spark):
         assert got[0] == 5 * 86400 + 12 * 3600 and got[1] == datetime(2018, 10, 18)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("parse, text", [
+    (number, "NaN"), (number, "Infinity"), (number, "12d"), (timestamp, "2018"), (timestamp, "2018-10"),
+    (timestamp, "2018-10-01 10:00:00+02:00"),
+])
+def test_text_of_another_form_fails(spark, parse, text):
+    # Made-up values that a lenient cast would take.
+    with pytest.raises(Exception, match="cannot read"):
+        spark.createDataFrame([(text,)], "v string").select(parse("v")).collect()
+
+
+def test_blanks_around_numbers_pass(spark):
+    assert spark.createDataFrame([(" 12.5 ",)], "v string").select(number("v")).first()[0] == 12.5

@@ -150,3 +150,18 @@ def test_sigma_on_identical_values_has_no_outliers(spark):
     df = spark.createDataFrame([("a", 89.9)] * 64, "g string, v double")
     r = sigma_bounds_count(df, "g", "v").first()
     assert (r["_std"], r["_lower"], r["_upper"], r["outliers_above"], r["outliers_below"]) == (0.0, 89.9, 89.9, 0, 0)
+
+
+def test_sample_takes_rows_not_values(spark):
+    df = spark.range(20000).select("id", (F.col("id") % 500).alias("v"))
+    got = seeded_sample(df, 1000, 42, ["id"])
+    assert got.columns == ["v"] and got.count() == 1000
+    # A random sample of 1,000 rows meets about 432 of the 500 values; one of values would meet 25.
+    assert got.distinct().count() > 380
+
+
+def test_row_numbers_have_no_gaps_over_wide_rows(spark):
+    df = spark.range(200000).select("id", F.repeat(F.lit("x"), 50).alias("wide"), F.xxhash64("id").alias("h"))
+    got = global_row_number(df, [F.desc("h"), F.col("id")], "n").agg(
+        F.min("n"), F.max("n"), F.count_distinct("n")).first()
+    assert tuple(got) == (1, 200000, 200000)

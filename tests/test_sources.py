@@ -1,6 +1,8 @@
 """CSV extract loading, exactly-once folder loads and the layered table store."""
 
+import json
 import os
+from collections import Counter
 
 import pytest
 
@@ -69,6 +71,25 @@ def test_incremental_load_takes_each_file_once(spark, scratch):
     assert len(keys) == len(set(keys))
 
 
+def test_late_extract_files_are_loaded(spark, scratch):
+    folder, target, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
+    write(f"{folder}/new.csv", HEADER + '\n"new","n"\n')
+    incremental_load(spark, folder, "category_translation", target, ckpt)
+    late = write(f"{folder}/late.csv", HEADER + '\n"late","l"\n')
+    os.utime(late, (os.path.getmtime(late) - 10 * 86400,) * 2)
+    incremental_load(spark, folder, "category_translation", target, ckpt)
+    assert {r[0] for r in spark.read.parquet(target).select("product_category_name").collect()} == {"new", "late"}
+
+
+def test_failed_reload_keeps_the_old_table(spark, scratch):
+    layers = Layers(spark, f"{scratch}/wh")
+    bulk_load(spark, {"category_translation": write(f"{scratch}/good.csv", HEADER + '\n"a","A"\n')}, layers)
+    with pytest.raises(Exception):
+        bulk_load(spark, {"category_translation": write(f"{scratch}/bad.csv", HEADER + '\n"b","B"\n"c"\n')}, layers)
+    assert rows(layers.read("raw", "category_translation")) == [("a", "A")]
+    assert rows(spark.table("raw.category_translation")) == [("a", "A")]
+
+
 def test_layers_upsert_replaces_by_key(spark, scratch):
     layers = Layers(spark, f"{scratch}/wh")
     v1 = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long")
@@ -84,8 +105,12 @@ def test_layers_upsert_replaces_by_key(spark, scratch):
 def test_profiling_run_stores_each_report(spark, data_dir, scratch):
     from vitrine import jobs
 
-    listing = dict(rows(jobs.profiling_script_run(spark, os.path.join(data_dir, "sf0.001"), warehouse=scratch)))
+    results = rows(jobs.profiling_script_run(spark, os.path.join(data_dir, "sf0.001"), warehouse=scratch))
+    listing = Counter(name for name, _ in results)
     assert len(listing) == 22 and listing["table_row_counts"] == 9
+    items = spark.read.parquet(os.path.join(data_dir, "sf0.001", "raw_order_items.parquet"))
+    prices = [json.loads(result) for name, result in results if name == "price_range_profile"]
+    assert len(prices) == 1 and items.count() in prices[0].values()
     assert Layers(spark, scratch).read("profiling", "referential_integrity").count() == 6
 
 

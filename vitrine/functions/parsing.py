@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 # Money in the extracts is decimal text with two places.
 MONEY = "decimal(18,2)"
 
+# Text forms that count as values. Spark's casts also take 'NaN', '12d', '2018' or a stamp with a zone.
+NUMBER_FORM = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+TIMESTAMP_FORM = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\s*$"
+
 
 def _column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strict_cast(c: str | Column, dtype: str, what: str | None = None) -> Column:
-    """Cast text to ``dtype``; NULL stays NULL, a present unparseable value raises.
+    """Cast text to ``dtype``; NULL stays NULL, a present value of another form raises.
 
     Surrounding blanks are ignored, as Spark's string casts trim them.
     """
     raw = _column(c)
     label = what or (c if isinstance(c, str) else "value")
-    parsed = raw.try_cast(dtype)
+    form = TIMESTAMP_FORM if dtype.startswith("timestamp") else NUMBER_FORM
+    parsed = F.when(raw.rlike(form), raw.try_cast(dtype))
     return F.when(raw.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"cannot read {label} as {dtype}: '"), raw, F.lit("'")))
     ).cast(dtype)

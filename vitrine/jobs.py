@@ -9,7 +9,9 @@ writing jobs have already written their tables when they return.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,13 @@ from vitrine.plans import business, customers, marts, operations, pricing, profi
 from vitrine.sources.layers import Layers, count_rows, work_root
 from vitrine.sources.raw import RAW_COLUMNS, RawTables, read_raw
 
-# Fixed clock for the date checks of the sample extracts (the run time in production).
-CHECK_AS_OF = datetime(2019, 1, 1)
-
 
 def _t(spark: SparkSession, source: str) -> RawTables:
     return RawTables(spark, source)
 
 
 def _layers(spark: SparkSession, warehouse: str | None, name: str) -> Layers:
-    return Layers(spark, warehouse or work_root(spark, name))
+    return Layers(spark, warehouse) if warehouse else Layers(spark, work_root(spark, name), listed=False)
 
 
 # --- pricing ------------------------------------------------------------------------------------
@@ -133,7 +132,8 @@ def referential_integrity(spark: SparkSession, source: str) -> DataFrame:
     return profiling.referential_integrity(_t(spark, source).all())
 
 
-def date_validation(spark: SparkSession, source: str, as_of: datetime | None = CHECK_AS_OF) -> DataFrame:
+def date_validation(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
+    """Date checks of the orders; purchases after ``as_of``, by default now, lie in the future."""
     return profiling.date_validation(_t(spark, source).orders, as_of)
 
 
@@ -225,9 +225,9 @@ def _typed(spark: SparkSession, source: str) -> DataFrame:
     return profiling.typed_projection(_t(spark, source).order_items)
 
 
-def _fact(spark: SparkSession, source: str, keep_product: bool = False) -> DataFrame:
+def _fact(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:
     t = _t(spark, source)
-    return statistics.item_review_fact(t.order_items, t.order_reviews, t.products, keep_product)
+    return statistics.item_review_fact(t.order_items, t.order_reviews, t.products, keep)
 
 
 def price_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -267,22 +267,23 @@ def satisfaction_tiers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def seeded_sample(spark: SparkSession, source: str) -> DataFrame:
-    return statistics.sample_pairs(_fact(spark, source))
+    return statistics.sample_pairs(_fact(spark, source, statistics.PAIR_KEYS))
 
 
 def price_review_trend(spark: SparkSession, source: str) -> DataFrame:
-    return statistics.price_review_trend(spark, statistics.sample_pairs(_fact(spark, source)))
+    return statistics.price_review_trend(spark, statistics.sample_pairs(_fact(spark, source, statistics.PAIR_KEYS)))
 
 
 def low_score_high_price_flags(spark: SparkSession, source: str) -> DataFrame:
-    return statistics.low_score_high_price_flags(_fact(spark, source, keep_product=True))
+    return statistics.low_score_high_price_flags(_fact(spark, source, ["product_id"]))
 
 
 # --- customers ------------------------------------------------------------------------------
 
-def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, source: str, as_of: datetime = customers.RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and value per person, with days counted up to ``as_of``."""
     t = _t(spark, source)
-    return customers.customer_rfm(t.orders, t.customers, t.order_payments)
+    return customers.customer_rfm(t.orders, t.customers, t.order_payments, as_of)
 
 
 def rfm_clustering(spark: SparkSession, source: str) -> DataFrame:
@@ -437,22 +438,23 @@ EXPLORATORY_ANALYSIS = [
 
 
 def _run(spark: SparkSession, source: str, warehouse: str | None, layer: str, reports: list[str]) -> DataFrame:
-    """Compute every report of a run and list them with their rows.
+    """Every row of every report of a run, as (report, result) with the row's values in JSON.
 
-    With a ``warehouse`` each report is also stored as a table of ``layer``;
-    without one the reports are evaluated together in one plan and only listed.
+    With a ``warehouse`` each report is also stored as a table of ``layer``.
     """
     frames = {name: globals()[name](spark, source) for name in reports}
     if warehouse is not None:
         frames = Layers(spark, warehouse).write_many(layer, frames)
-    return count_rows(frames, name_col="report", count_col="rows")
+    results = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result"))
+               for name, df in frames.items()]
+    return reduce(DataFrame.unionByName, results)
 
 
 def profiling_script_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The whole raw-layer profiling script: every data-quality and business check, one row per report."""
+    """The whole raw-layer profiling script: every data-quality and business check with its results."""
     return _run(spark, source, warehouse, "profiling", PROFILING_SCRIPT)
 
 
 def eda_notebook_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The whole exploratory analysis: the numbers behind every exploratory chart, one row per report."""
+    """The whole exploratory analysis: the numbers behind every exploratory chart."""
     return _run(spark, source, warehouse, "exploration", EXPLORATORY_ANALYSIS)

@@ -5,7 +5,9 @@ task. Here the rows are range-partitioned and sorted by ``orderBy`` (a
 distributed sort); each row's position inside its partition comes from
 ``monotonically_increasing_id``, and each partition's starting offset from a
 per-partition count. The offsets table has one row per partition, a size bound
-fixed by the plan, so it is safely broadcast.
+fixed by the plan, so it is safely broadcast. The placed rows are checkpointed
+first: a second evaluation could cut the ranges elsewhere, and the offsets would
+no longer belong to them.
 
 The order must be total (end it with a unique key) so the numbering is
 repeatable when a lost partition is recomputed.
@@ -25,6 +27,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .checkpoint()
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

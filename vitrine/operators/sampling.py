@@ -11,17 +11,22 @@ partition; no partition or group is gathered whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows of ``df``, chosen by a seeded hash of each row."""
+def seeded_sample(df: DataFrame, n: int, seed: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of ``df``, chosen by a seeded hash of each row.
+
+    ``keys`` tell rows apart whose other values are equal; they are dropped from the result.
+    """
     cols = df.columns
     key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
     return (
         df.withColumn("_sample_key", key)
         .orderBy(F.col("_sample_key"), *[F.col(c).asc_nulls_first() for c in cols])
         .limit(int(n))
-        .drop("_sample_key")
+        .drop("_sample_key", *keys)
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.quantiles import exact_quantile_array
 from vitrine.operators.shares import attach
 
 
@@ -32,7 +31,7 @@ def pearson(x: str | Column, y: str | Column) -> Column:
 
 def trim_at_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
     """Rows whose ``value`` is at or below its interpolated ``q`` quantile; NULL values dropped."""
-    cut = df.agg(exact_quantile_array(value, [q])[0].alias("_cut"))
+    cut = value_counts(df, value).agg(F.percentile("_v", [float(q)], F.col("_n"))[0].alias("_cut"))
     return attach(df, cut).where(F.col(value) <= F.col("_cut")).drop("_cut")
 
 

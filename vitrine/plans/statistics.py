@@ -8,6 +8,8 @@ small DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ TREND_STEPS = 100
 
 def price_summary(typed: DataFrame) -> DataFrame:
     """Rows, and min, max, mean, median and sample deviation of price, with mean freight (unrounded)."""
-    return typed.agg(
+    median = distribution_mean_median(value_counts(typed, "price")).select(F.col("median").alias("price_median"))
+    return attach(typed.agg(
         F.count(F.lit(1)).alias("total"),
         F.min("price").alias("price_min"), F.max("price").alias("price_max"),
         F.avg("price").alias("price_mean"),
-        exact_quantile_array("price", [0.5])[0].alias("price_median"),
         F.stddev_samp("price").alias("price_stddev"),
         F.avg("freight_value").alias("freight_mean"),
-    )
+    ), median).select("total", "price_min", "price_max", "price_mean", "price_median", "price_stddev", "freight_mean")
 
 
 def price_trim_p95(typed: DataFrame, q: float = 0.95) -> DataFrame:
@@ -67,20 +69,22 @@ def price_freight_box_stats(typed: DataFrame) -> DataFrame:
     return box_stats(price_freight_unpivot(typed), "measure", "value")
 
 
-def item_review_fact(items: DataFrame, reviews: DataFrame, products: DataFrame, keep_product: bool = False) -> DataFrame:
+def item_review_fact(items: DataFrame, reviews: DataFrame, products: DataFrame,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Every item paired with every review of its order and with its product's category.
 
     Pairs without a review score or a known category are dropped. Repeated items
     or reviews multiply the pairs, as the pairing is many-to-many by design.
+    ``keep`` names id columns to carry along.
     """
-    i = items.select("order_id", "product_id", number("price").alias("price"),
+    i = items.select("order_id", "order_item_id", "product_id", number("price").alias("price"),
                      number("freight_value").alias("freight_value"))
-    r = reviews.select("order_id", number("review_score").alias("review_score")).where(
+    r = reviews.select("order_id", "review_id", number("review_score").alias("review_score")).where(
         F.col("review_score").isNotNull())
     p = products.select("product_id", CATEGORY).where(F.col(CATEGORY).isNotNull())
     j = i.join(r, "order_id", "inner").join(p, "product_id", "inner")
     cols = ["price", "review_score", CATEGORY, "freight_value"]
-    return j.select(*(["product_id"] if keep_product else []), *cols)
+    return j.select(*keep, *cols)
 
 
 def price_review_correlation(fact: DataFrame) -> DataFrame:
@@ -102,9 +106,13 @@ def satisfaction_tiers(bands: DataFrame) -> DataFrame:
     return bands.withColumn("tier", tier("avg_score", SATISFACTION_CUTS, "low", strict=False))
 
 
+# The ids that make an item-review pair.
+PAIR_KEYS = ("order_id", "order_item_id", "review_id")
+
+
 def sample_pairs(fact: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A repeatable sample of at most ``n`` item-review pairs without replacement."""
-    return seeded_sample(fact, n, seed)
+    """A repeatable sample of at most ``n`` item-review pairs without replacement, given with their ids."""
+    return seeded_sample(fact, n, seed, PAIR_KEYS)
 
 
 def price_review_trend(spark: SparkSession, sample: DataFrame, steps: int = TREND_STEPS) -> DataFrame:
@@ -122,7 +130,8 @@ def price_review_trend(spark: SparkSession, sample: DataFrame, steps: int = TREN
 
 def low_score_high_price_flags(fact_with_product: DataFrame) -> DataFrame:
     """Products with a score-1 review on an order where they sold above their category's upper quartile."""
-    q3 = fact_with_product.groupBy(CATEGORY).agg(exact_quantile_array("price", [0.75])[0].alias("category_q3"))
+    prices = fact_with_product.groupBy(CATEGORY, "price").agg(F.count(F.lit(1)).alias("_n"))
+    q3 = prices.groupBy(CATEGORY).agg(F.percentile("price", [0.75], F.col("_n"))[0].alias("category_q3"))
     j = fact_with_product.join(q3, CATEGORY, "inner").where(
         (F.col("review_score") == 1) & (F.col("price") > F.col("category_q3")))
     return j.groupBy("product_id").agg(

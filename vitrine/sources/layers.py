@@ -1,18 +1,17 @@
 """The layered table store: ``raw``, ``staging`` and ``marts`` under one root folder.
 
 Each layer is a Spark catalog namespace whose tables are Parquet folders at
-``<root>/<layer>/<table>``. The root must be storage that every executor sees
+``<root>/<layer>/<table>/<version>``. The root must be storage that every executor sees
 (on a cluster, the shared folder named by ``spark.checkpoint.dir`` or a
 warehouse path); ``work_root`` derives a fresh one from the session.
 
-Writes replace a table atomically from the reader's point of view of the
-catalog; the upsert reads the current table, merges, cuts the lineage with a
-reliable checkpoint and then replaces the table, so the overwrite never reads
-the files it is replacing.
+Every write makes a new version of its table beside the current one and takes
+over only when it is complete, so a failed load or merge leaves the old rows.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,18 +35,28 @@ def work_root(spark: SparkSession, name: str) -> str:
 
 
 class Layers:
-    """Namespaced Parquet tables under one root folder."""
+    """Namespaced Parquet tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``listed=False`` keeps the tables out of the session's catalog, so that a
+    scratch run never takes over the names of shared tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, listed: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.listed = listed
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def _versions(self, layer: str, table: str) -> list[str]:
+        """Folders of the table's complete versions, oldest first."""
+        jvm = self.spark._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{table}/v*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
 
     def _namespace(self, layer: str) -> None:
         # Located under the root, so the session's default warehouse folder is never touched.
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+        if self.listed:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def create(self) -> DataFrame:
         """Create the layer namespaces if missing and list them."""
@@ -55,22 +64,19 @@ class Layers:
             self._namespace(layer)
         return self.spark.sql("SHOW DATABASES")
 
-    def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{table}") and self._has_data(layer, table)
-
-    def _has_data(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
-
     def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Replace ``layer.table`` with ``df`` and return the written table."""
+        """Replace ``layer.table`` with ``df`` and return the written table.
+
+        The rows go to a new version beside the old one, which stays current until
+        the new one is complete; a failed write changes nothing. Old versions are kept.
+        """
         self._namespace(layer)
-        (df.write.mode("overwrite").format("parquet").option("path", self.path(layer, table))
-         .saveAsTable(f"{layer}.{table}"))
-        return self.read(layer, table)
+        path = f"{self.root}/{layer}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        if self.listed:
+            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")  # an external table: its files stay
+            self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
+        return self.spark.read.parquet(path)
 
     def write_many(self, layer: str, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
         """Replace several tables of one layer, submitting the independent writes as concurrent jobs.
@@ -83,7 +89,11 @@ class Layers:
             return {name: f.result() for name, f in futures.items()}
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        """The table's current version."""
+        versions = self._versions(layer, table)
+        if not versions:
+            raise ValueError(f"{layer}.{table} has not been written under {self.root}")
+        return self.spark.read.parquet(versions[-1])
 
     def tables(self, layer: str) -> DataFrame:
         return self.spark.sql(f"SHOW TABLES IN {layer}")
@@ -94,12 +104,11 @@ class Layers:
         Rows of keys absent from ``df`` stay. Merging the same input again changes
         nothing. ``df`` must hold one row per key.
         """
-        if not self._has_data(layer, table):
+        if not self._versions(layer, table):
             return self.write(layer, table, df)
         current = self.read(layer, table)
         kept = current.join(df.select(key), key, "left_anti")
-        merged = kept.unionByName(df.select(*current.columns))
-        return self.write(layer, table, merged.checkpoint(eager=True))
+        return self.write(layer, table, kept.unionByName(df.select(*current.columns)))
 
 
 def count_rows(tables: dict[str, DataFrame], name_col: str = "table_name", count_col: str = "rows") -> DataFrame:

@@ -19,10 +19,14 @@ from vitrine.sources.raw import RAW_COLUMNS, raw_schema
 
 SOURCE_FILE = "_source_file"
 
+# By default the file source skips files a week older than the newest one it has seen. Extracts may
+# arrive late by any margin, so practically no age is too old.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def extract_stream(spark: SparkSession, table: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the extract files of ``table`` arriving in ``folder``, with their file name."""
-    reader = spark.readStream.schema(raw_schema(table)).options(**csv_options(table))
+    reader = spark.readStream.schema(raw_schema(table)).options(**csv_options(table), **ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
@@ -47,11 +51,17 @@ def run_until(query: StreamingQuery, max_batches: int | None = None) -> None:
     if max_batches is None:
         query.awaitTermination()
         return
+    first = None
     while query.isActive:
         progress = query.lastProgress
-        if progress is not None and progress["batchId"] + 1 >= max_batches:
-            break
+        if progress is not None:
+            # Batch numbers go on from run to run; the first one seen may already be this run's second.
+            first = query.recentProgress[0]["batchId"] if first is None else first
+            if progress["batchId"] - first + 1 >= max_batches:
+                break
         query.awaitTermination(0.1)
+    if query.exception() is not None:
+        raise query.exception()
     query.stop()
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.parsing import money, timestamp
 from vitrine.functions.rounding import div_half_up
-from vitrine.streaming.file_ingest import extract_stream
+from vitrine.streaming.file_ingest import ANY_AGE, extract_stream
 
 # Buckets an order's items are spread over in the stream join (each order row is held this many times).
 SALT_BUCKETS = 4
@@ -106,7 +106,7 @@ def start_rollup(spark: SparkSession, pairs_path: str, monthly_path: str, checkp
     Each micro-batch carries the complete per-month result (one row per month)
     and replaces the table with it, so replaying a batch writes the same table.
     """
-    rollup = monthly_rollup(spark.readStream.schema(PAIR_SCHEMA).parquet(pairs_path))
+    rollup = monthly_rollup(spark.readStream.schema(PAIR_SCHEMA).options(**ANY_AGE).parquet(pairs_path))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(monthly_path)
