@@ -10,7 +10,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -19,9 +18,9 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("vitrine-tests")
                .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
-    if not SparkConf().contains("spark.checkpoint.dir"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitrine-ckpt-"))
     session = builder.getOrCreate()
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
