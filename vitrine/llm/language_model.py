@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import hidden_markov
 from vitrine.llm.hidden_markov import Model
-from vitrine.llm.storage import stored
+from vitrine.llm.storage import some_of, stored
 
 STATES = 8
 # Words with a symbol of their own, and classes for all others.
@@ -35,6 +35,8 @@ FREQUENT = 1 << 16
 FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 400, 8, 2
 TOGETHER = 300_000
 HELD = 200_000
+# Texts are kept as arrays of symbols.
+SYMBOL = np.dtype("<u2")
 END = b"\n"
 
 
@@ -50,24 +52,25 @@ class Words:
     """What tasks know of the corpus's words. ``frequent``: word -> (symbol, log10(count + 1))."""
 
     frequent: dict[bytes, tuple[int, float]]
-    class_weight: list[float]
+    class_weight: np.ndarray
 
     def symbol(self, word: bytes) -> int:
         found = self.frequent.get(word)
         return found[0] if found else SYMBOLS + zlib.crc32(word) % CLASSES
 
 
-def _runs(texts: pd.Series, words: Words) -> Iterator[tuple[list[list[bytes]], list[np.ndarray]]]:
-    """Token lists and their symbols, a bounded number of tokens at a time."""
-    some, size = [], 0
-    for text in texts:
-        some.append(tokens(text))
+def _runs(texts: pd.Series) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Row numbers and symbols of texts of like length, a bounded number of tokens at a time."""
+    rows, some, size = [], [], 0
+    for row in np.argsort(texts.map(len).to_numpy(), kind="stable"):
+        rows.append(row)
+        some.append(np.frombuffer(texts.iat[row], SYMBOL))
         size += len(some[-1])
         if size >= TOGETHER:
-            yield some, [np.fromiter(map(words.symbol, t), np.int64, len(t)) for t in some]
-            some, size = [], 0
+            yield rows, some
+            rows, some, size = [], [], 0
     if some:
-        yield some, [np.fromiter(map(words.symbol, t), np.int64, len(t)) for t in some]
+        yield rows, some
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -86,13 +89,46 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _expected(texts: DataFrame, words: Words, model: Model) -> np.ndarray:
-    """Expected counts of starts, moves and emissions, added up over all texts."""
+def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words and their counts, at most ``FREQUENT``, in descending order.
+
+    A histogram over levels of counts tells how far down to go, so no more than those words are fetched.
+    """
+    level = F.floor(4 * F.log2("n"))
+    words, lowest = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > FREQUENT:
+            break
+        lowest = row["level"]
+    found = [] if lowest is None else counts.where(level >= lowest).collect()
+    return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda w: (-w[1], w[0]))
+
+
+def _alphabet(counts: DataFrame) -> tuple[Words, np.ndarray]:
+    """The words' symbols, and each symbol's share of all tokens."""
+    top = _frequent(counts)
+    shared = np.zeros((CLASSES, 2))
+    for r in counts.groupBy((F.crc32("word") % CLASSES).alias("c")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        shared[r["c"]] = r["n"], r["v"]
+    for word, n in top[:SYMBOLS]:
+        shared[zlib.crc32(word) % CLASSES] -= n, 1
+    frequent = {word: (i if i < SYMBOLS else SYMBOLS + zlib.crc32(word) % CLASSES, log10(n + 1))
+                for i, (word, n) in enumerate(top)}
+    own = np.zeros(SYMBOLS)
+    own[:min(len(top), SYMBOLS)] = [n for _, n in top[:SYMBOLS]]
+    shares = np.concatenate([own, shared[:, 0]]) + 0.1
+    return Words(frequent, np.log10(shared.sum(axis=1) + 1)), shares / shares.sum()
+
+
+def _expected(texts: DataFrame, model: Model) -> np.ndarray:
+    """Expected counts of starts, moves and emissions, added up over all texts' symbols."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for batch in batches:
-            for _, symbols in _runs(batch.iloc[:, 0], words):
+            for _, symbols in _runs(batch.iloc[:, 0]):
                 _, found = hidden_markov.walk(model, symbols, learn=True)
                 total = found if total is None else total + found
         if total is not None:
@@ -105,25 +141,14 @@ def _expected(texts: DataFrame, words: Words, model: Model) -> np.ndarray:
     return counts
 
 
-def _learnt(training: DataFrame, counts: DataFrame) -> tuple[Words, Model]:
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    named = [bytes(r["word"]) for r in top[:SYMBOLS]]
-    crc_class = F.crc32("word") % CLASSES
-    own = counts.sparkSession.createDataFrame([(bytearray(w),) for w in named] or [(bytearray(),)], "word binary")
-    classes = {r["c"]: (r["n"], r["v"]) for r in counts.join(F.broadcast(own), "word", "left_anti").groupBy(
-        crc_class.alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
-    frequent = {bytes(r["word"]): (i if i < SYMBOLS else SYMBOLS + zlib.crc32(r["word"]) % CLASSES, log10(r["n"] + 1))
-                for i, r in enumerate(top)}
-    sizes = [classes.get(c, (0, 0)) for c in range(CLASSES)]
-    words = Words(frequent, [log10(n + v + 1) for n, v in sizes])
-    unigrams = np.array([r["n"] for r in top[:SYMBOLS]] + [0] * (SYMBOLS - len(named)) + [n for n, _ in sizes], float) + 0.1
-    unigrams /= unigrams.sum()
-    model = hidden_markov.guess(unigrams, STATES, seed=1)
-    first = stored(training.orderBy(F.xxhash64("text"), "text").limit(FIRST_TEXTS), "first-texts")
+def _learnt(training: DataFrame, shares: np.ndarray) -> Model:
+    """The model after Baum-Welch rounds over a few texts' symbols, then over all."""
+    model = hidden_markov.guess(shares, STATES, seed=1)
+    first = stored(some_of(training, "symbols", FIRST_TEXTS), "first-texts")
     for texts, rounds in ((first, FIRST_ROUNDS), (training, ROUNDS)):
         for _ in range(rounds):
-            model = hidden_markov.improved(_expected(texts, words, model), unigrams, STATES)
-    return words, model
+            model = hidden_markov.improved(_expected(texts, model), shares, STATES)
+    return model
 
 
 def scored(docs: DataFrame, held_out: Column, text: str = "text") -> DataFrame:
@@ -131,48 +156,59 @@ def scored(docs: DataFrame, held_out: Column, text: str = "text") -> DataFrame:
 
     The model learns from the rows where ``held_out`` is false. ``score`` is its log10 probability of
     the whole text, ``base_score`` that of single words by their counts alone, both with the end mark.
-    Null and empty texts consist of the end mark. Repeated rows count as often as they come.
+    Null and empty texts consist of the end mark. Repeated rows count as often as they come. Columns of
+    ``docs`` named like the added ones are replaced.
     """
-    training = docs.where(~held_out).select(F.col(text).alias("text"))
-    counts = stored(word_counts(training), "word-counts")
+    counts = stored(word_counts(docs.where(~held_out).select(text)), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    words, model = _learnt(training, counts)
+    words, shares = _alphabet(counts)
     whole = log10(totals["n"] + totals["v"] + 1)
 
-    @F.pandas_udf("struct<n_tokens:bigint,known:bigint,base:double,score:double,"
-                  "rare:array<struct<word:binary,times:int>>>")
-    def walked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        frequent, weight = words.frequent, words.class_weight
+    @F.pandas_udf("struct<n_tokens:bigint,known:bigint,base:double,within:double,"
+                  "rare:array<struct<word:binary,times:int>>,symbols:binary>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        frequent = words.frequent
         for texts in batches:
             rows = []
-            for some, symbols in _runs(texts, words):
-                likelihood, _ = hidden_markov.walk(model, symbols)
-                for words_here, symbols_here, chance in zip(some, symbols, likelihood):
-                    rare, known, base, within = [], 0, 0.0, 0.0
-                    for word, times in Counter(words_here).items():
-                        if held := frequent.get(word):
-                            known += times
-                            base += times * held[1]
-                            within += times * held[1] if held[0] >= SYMBOLS else 0
-                        else:
-                            rare.append({"word": word, "times": times})
-                    kinds = symbols_here[symbols_here >= SYMBOLS] - SYMBOLS
-                    within -= float(np.take(weight, kinds).sum())
-                    rows.append((len(words_here), known, base, float(chance) + within, rare))
-            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "rare"])
-
-    own = [c for c in docs.columns if c != text]
-    rows = stored(docs.withColumn("_held_out", held_out).withColumn("_w", walked(F.col(text))).drop(text)
-                  .withColumn("_row", F.monotonically_increasing_id()), "scored")
+            for text in texts:
+                here = tokens(text)
+                symbols = np.fromiter(map(words.symbol, here), SYMBOL, len(here))
+                rare, known, base, within = [], 0, 0.0, 0.0
+                for word, times in Counter(here).items():
+                    if held := frequent.get(word):
+                        known += times
+                        base += times * held[1]
+                        within += times * held[1] if held[0] >= SYMBOLS else 0
+                    else:
+                        rare.append({"word": word, "times": times})
+                within -= float(words.class_weight[symbols[symbols >= SYMBOLS] - SYMBOLS].sum())
+                rows.append((len(here), known, base, within, rare, symbols.tobytes()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "rare", "symbols"])
+
+    added = {text.lower(), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    own = F.struct(*[c for c in docs.columns if c.lower() not in added]).alias("doc")
+    rows = stored(docs.select(own, held_out.alias("held_out"), F.monotonically_increasing_id().alias("row"),
+                              read(F.col(text)).alias("w")).select("doc", "held_out", "row", "w.*"), "symbols")
+    model = _learnt(rows.where(~F.col("held_out")).select("symbols"), shares)
+
+    @F.pandas_udf("double")
+    def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = np.zeros(len(texts))
+            for some, symbols in _runs(texts):
+                found[some] = hidden_markov.walk(model, symbols)[0]
+            yield pd.Series(found)
+
     # Words that no training text has stay without a count: log10(0 + 1) = 0.
     rare = (
-        rows.select("_row", F.inline("_w.rare")).join(counts, "word").groupBy("_row")
-        .agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("_log"))
+        rows.select("row", F.inline("rare")).join(counts, "word").groupBy("row")
+        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more"))
     )
-    more = F.coalesce("_log", F.lit(0.0))
-    return rows.join(rare, "_row", "left").select(
-        *own, F.col("_held_out").alias("held_out"), F.col("_w.n_tokens").alias("n_tokens"),
-        (F.col("_w.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+    more = F.coalesce("more", F.lit(0.0))
+    walked = rows.withColumn("chance", likelihood("symbols")).drop("symbols", "rare")
+    return walked.join(rare, "row", "left").select(
+        "doc.*", "held_out", "n_tokens",
+        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),
-        (F.col("_w.base") + more - F.col("_w.n_tokens") * whole).alias("base_score"),
-        (F.col("_w.score") + more).alias("score"))
+        (F.col("base") + more - F.col("n_tokens") * whole).alias("base_score"),
+        (F.col("chance") + F.col("within") + more).alias("score"))

@@ -19,6 +19,17 @@ def stored(df: DataFrame, name: str = "rows") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def some_of(rows: DataFrame, value: str, most: int) -> DataFrame:
+    """At most ``most`` rows with different ``value``: those whose hashes are the least, so the choice is repeatable.
+
+    Only hashes are sorted; the values chosen are read in a second pass.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(value))
+    least = hashed.select("_hash").distinct().orderBy("_hash").limit(most)
+    last = least.agg(F.max("_hash")).first()[0]
+    return hashed.where(F.col("_hash") <= F.lit(last).cast("long")).dropDuplicates(["_hash"]).drop("_hash")
+
+
 def numbered(df: DataFrame, group: str, out: str) -> DataFrame:
     """Add ``out`` = 0, 1, 2, ... without gaps within each value of ``group``.
 
