@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import sequence_tagger
 from vitrine.llm.sequence_tagger import Weights
-from vitrine.llm.storage import stored
+from vitrine.llm.storage import some_of
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, kind, end
@@ -33,12 +33,14 @@ NUMBERS = (
     (2, re.compile(r"[0-9](?:[ -]?[0-9])+")),
     (3, re.compile(r"\+[0-9][ ().0-9-]+[0-9]")),
 )
+# Texts that most likely hold a span of the patterns.
+LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|(?:[0-9][ -]?){14}|\+[0-9][ ().0-9-]{9}"
 ANCHOR = re.compile(r"[0-9@]|\((?:at|dot)\)|\[(?:at|dot)\]| dot ", re.I)
 
 # Windows of this many characters, each half over the one before.
 WINDOW = 80
 REACH = 40
-# Documents with spans that the tagger learns from, and windows made of them.
+# Different texts that the tagger learns from, and windows made of them.
 SAMPLE, EXAMPLES = 600, 4000
 LETTERS = {c: i + 1 for i, c in enumerate("abcdefghijklmnopqrstuvwxyz @.-+()[]_%/:,\n=\"")}
 DIGIT, UPPER, OTHER = len(LETTERS) + 1, len(LETTERS) + 2, len(LETTERS) + 3
@@ -102,12 +104,15 @@ def _rewritten(kind: int, value: str, rng: np.random.Generator) -> str:
 def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Labelled windows: around spans, as found or rewritten, and around other digits."""
     rng, windows, tags = np.random.default_rng(7), [], []
-    sources = [(t, pattern_spans(t)) for t in texts]
+    sources = []
+    for text in texts:
+        spans = pattern_spans(text)
+        covered = _covered(spans, len(text))
+        sources.append((text, spans, [
+            m.start() for m in re.finditer(r"(?<![0-9])[0-9]", text) if not covered[m.start()]]))
     while len(windows) < EXAMPLES:
-        text, spans = sources[rng.integers(len(sources))]
+        text, spans, others = sources[rng.integers(len(sources))]
         shift = int(rng.integers(8, WINDOW - 8))
-        others = [m.start() for m in re.finditer(r"(?<![0-9])[0-9]", text)
-                  if not any(s <= m.start() < e for s, _, e in spans)]
         if spans and (not others or rng.random() < 0.7):
             at = spans[rng.integers(len(spans))][0]
         elif others:
@@ -137,17 +142,12 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, text: str = "text") -> Weights | None:
-    """Weights learnt from at most 600 texts in which the patterns find something; None if there are none."""
-    @F.pandas_udf("boolean")
-    def has_spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: bool(pattern_spans(t)))
-
-    near = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{2}|@"))
-    sample = stored(near.where(has_spans("text")).orderBy(F.xxhash64("text"), "text").limit(SAMPLE), "labelled")
+    """Weights learnt from at most 600 texts that likely hold personal data; None if the patterns find none there."""
+    sample = some_of(docs.select(F.col(text).alias("text")).where(F.col("text").rlike(LIKELY)), "text", SAMPLE)
 
     def fit(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = [t for g in groups for t in g["text"]]
-        if texts:
+        if any(map(pattern_spans, texts)):
             windows, tags = _examples(sorted(texts))
             yield pd.DataFrame({"w": [pickle.dumps(
                 sequence_tagger.trained(windows, tags, OTHER + 1, 2 * len(KINDS) + 1))]})
@@ -197,11 +197,23 @@ def tagged_spans(texts: list[str], weights: Weights) -> list[list[Span]]:
     return [_apart(sorted(f, key=lambda x: (-x[0], x[1])), []) for f in found]
 
 
+def _covered(spans: list[Span], length: int) -> bytearray:
+    """One byte per character, set where a span lies."""
+    covered = bytearray(length)
+    for start, _, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
 def _apart(ranked: list[tuple[int, Span]], taken: list[Span]) -> list[Span]:
+    """The spans, best first, that overlap neither ``taken`` nor a better one."""
     kept: list[Span] = []
-    for _, span in ranked:
-        if all(span[2] <= s or e <= span[0] for s, _, e in taken + kept):
-            kept.append(span)
+    if ranked:
+        covered = _covered(taken, max(end for _, _, end in [*taken, *(s for _, s in ranked)]))
+        for _, span in ranked:
+            if covered.find(1, span[0], span[2]) < 0:
+                kept.append(span)
+                covered[span[0]:span[2]] = b"\1" * (span[2] - span[0])
     return kept
 
 
