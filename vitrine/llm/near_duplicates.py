@@ -142,21 +142,28 @@ def grouped_by_fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "te
     repeat a key keep their own fingerprints and share a component only if linked.
     """
     prints = stored(docs.select(key, simhash(F.col(text)).alias("fingerprint")), "fingerprints")
+    return prints.join(_named(prints, F.col(key)), "fingerprint").select(key, "fingerprint", F.col("name").alias("component_id"))
+
+
+def _named(prints: DataFrame, label: Column) -> DataFrame:
+    """Rows (fingerprint, name): the smallest ``label`` in each fingerprint's component."""
     # Copies collapse here: what follows handles different fingerprints only.
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("_least")), "distinct")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(label).alias("_least")), "distinct")
     roots = connected(_links(distinct.select("fingerprint")))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("_least").alias("component_id"))
-    names = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(names, "fingerprint").select(key, "fingerprint", "component_id")
+    named = rooted.groupBy("root").agg(F.min("_least").alias("name"))
+    return rooted.join(named, "root").select("fingerprint", "name")
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose key names their component: one of every group of near copies.
+    """One row of every group of near copies: the one with the smallest key, and of rows that repeat it the first.
 
-    Rows that repeat a key of that kind stay one row; rows without a key are kept as they are.
+    A row without a key stays only where no row of its group has one. Rows that repeat a key but not
+    its text are judged by their texts, so none is lost.
     """
-    groups = grouped_by_fingerprint(docs.where(F.col(key).isNotNull()), key, text)
-    keep = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(keep, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), simhash(F.col(text)).alias("fingerprint"),
+                              F.monotonically_increasing_id().alias("row")), "rows")
+    order = F.struct(F.col("doc")[key].isNull().alias("keyless"), F.col("doc")[key].alias("key"), F.col("row"))
+    kept = _named(rows, order).select("name.row").distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")
