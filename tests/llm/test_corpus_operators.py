@@ -62,9 +62,8 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs, empty):
     import tiktoken
 
     path = os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken")
-    known = byte_pairs.part_ids(path)
-    ranks = {token: rank for rank, token in known.tokens.items()}
-    library = tiktoken.Encoding("t", pat_str=token_counts.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "t", pat_str=token_counts.SPLIT, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
     ids = docs.select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
     got = by_id(ids.withColumn("back", byte_pairs.decode(F.col("ids"), path)), "ids", "back")
     for i, text in texts_of(docs).items():
@@ -98,7 +97,11 @@ def test_near_duplicates_equal_all_pairs(spark):
         for i in prints:
             root[i] = min(root[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 2)
     assert {i: c for i, (_, c) in got.items()} == root
-    assert near_duplicates.one_of_each(docs).count() == len(set(root.values()))
+    assert {r["doc_id"] for r in near_duplicates.one_of_each(docs).collect()} == set(root.values())
+    # A repeated key doesn't hide a text of its own, and extra columns come through.
+    again = spark.createDataFrame([(1, base[0], 7), (2, base[1], 8), (2, base[0], 9), (None, base[1], 6)],
+                                  "doc_id int, text string, row int")
+    assert sorted(map(tuple, near_duplicates.one_of_each(again).collect())) == [(1, base[0], 7), (2, base[1], 8)]
     assert near_duplicates.grouped_by_fingerprint(docs.limit(0)).count() == 0
 
 

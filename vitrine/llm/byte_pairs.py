@@ -3,7 +3,7 @@
 A text is cut where the vocabulary's split pattern always cuts, and each distinct
 part is encoded once: its bytes are merged by rank, and a worker keeps the ids of
 the parts it has met, up to a fixed number. Decoding looks the ids' bytes up and
-joins them.
+joins them with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,23 +20,27 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.token_counts import SPLIT
 
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 # Unicode's white space. Python's \s has four control characters more.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Parts that the split pattern never reaches across: visible text with the space before it, or white space.
 PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and their ranks, which are the ids too."""
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
 class PartIds(dict):
     """Part of a text -> its ids as packed 32-bit integers."""
 
     def __init__(self, path: str):
         import tiktoken
 
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.merged = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.merged = tiktoken.Encoding(
+            path, pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
 
     def __missing__(self, part: str) -> bytes:
         ids = self.merged(part)
@@ -70,12 +74,8 @@ def encode(text: Column, path: str) -> Column:
 
 
 def decode(ids: Column, path: str) -> Column:
-    """The bytes that an array of ids stands for."""
-
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = part_ids(path).tokens
-        for rows in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, row.tolist())) for row in rows], dtype=object)
-
-    return decoded(ids)
+    """The bytes that an array of ids stands for: each id's bytes, looked up in one literal array and joined."""
+    tokens = {rank: token.hex() for token, rank in read_ranks(path).items()}
+    # Hex digits, since Spark joins arrays of strings only.
+    table = F.split(F.lit(",".join(tokens.get(i, "") for i in range(max(tokens) + 1))), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
