@@ -60,11 +60,12 @@ def seller_review_scores(sellers: DataFrame, items: DataFrame, reviews: DataFram
     seller_orders = items.select("seller_id", "order_id").distinct()
     scored = reviews.select("review_id", "order_id", number("review_score").alias("s")).where(F.col("s").isNotNull())
     per_review = scored.groupBy("review_id", "order_id").agg(F.max("s").alias("s"))
-    j = seller_orders.join(per_review, "order_id", "inner").join(sellers.select("seller_id").distinct(),
-                                                                 "seller_id", "inner")
+    j = seller_orders.join(per_review, "order_id", "inner")
     g = j.groupBy("seller_id").agg(F.count(F.lit(1)).alias("reviews"),
                                    F.sum(F.col("s").cast("decimal(20,6)")).alias("_ss"),
                                    F.count_if(F.col("s") == 1).alias("_low"))
+    # Known sellers are looked up once each, so a seller with very many orders is aggregated before any join on it.
+    g = g.join(sellers.select("seller_id"), "seller_id", "left_semi")
     return g.select(
         "seller_id", "reviews",
         div_half_up((F.col("_ss") * 1000000).cast("decimal(38,0)"), F.col("reviews") * 1000000).alias("avg_score"),
