@@ -186,6 +186,19 @@ def test_quality_rejects_what_is_unusual_for_its_source(spark):
     assert all(k == (i % 30 != 0) for i, (k,) in kept.items())
 
 
+def test_quality_judges_a_small_language_by_its_own_texts(spark):
+    rng = random.Random(4)
+
+    def prose(shortest, longest):
+        return " ".join("".join(rng.choices("aeiklnst", k=rng.randint(shortest, longest))) for _ in range(90))
+
+    rows = [(prose(2, 6), "en") for _ in range(300)] + [(prose(5, 13), "fi") for _ in range(40)] + [(prose(8, 16), "kl")]
+    rows += [(prose(5, 13).replace(" ", "*** "), "fi") for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, lang, "s") for i, (t, lang) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string")
+    assert [i for i, (kept,) in by_id(quality.judged(docs), "kept").items() if not kept] == [341, 342]
+
+
 def test_likelihoods(spark, docs):
     held_out = F.col("doc_id") % 5 == 2
     got = by_id(language_model.scored(docs, held_out), "n_tokens", "n_known", "base_score", "score")

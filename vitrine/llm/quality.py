@@ -4,8 +4,9 @@ Five measures describe a text: symbols per word, mean word length, the share of
 words in repeated three-word windows and the share of repeated lines. Their
 usual range depends on language and source, so the limits are fences around the
 quartiles of each (language, source), taken from mergeable quantile sketches.
-A source with few texts uses the merged sketches of its language, and a small
-language those of the whole corpus.
+A source with few texts uses the merged sketches of its language. A language is
+judged by its own texts alone, however few: what is usual in one says nothing
+about another. The fewer texts there are, the farther out the fences stand.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ MAX_REPEATED_PCT = 50
 MIN_SPREAD = {"symbols_per_word": 0.05, "mean_word_chars": 0.5, "repeated_share": 0.1, "dup_line_share": 0.15}
 # Fences lie this many quartile ranges beyond the quartiles.
 FENCE = 3.0
-# Texts that a group needs for limits of its own.
-MIN_GROUP = 100
+# Twice the standard error of such a fence for normally distributed values, in quartile ranges; it
+# shrinks with the root of the number of texts.
+FENCE_ERROR = 8.4
+# Texts that a source needs for limits apart from its language's.
+MIN_SOURCE = 100
 
 
 def _count(array: Column) -> Column:
@@ -83,11 +87,11 @@ def _measures() -> dict[str, Column]:
 
 
 def _limits(sketches: DataFrame) -> DataFrame:
-    """Fences from each row's sketches, as an array of (low, high) in the order of the measures."""
-    fences = []
+    """Fences from each row's sketches over ``n`` texts, as an array of (low, high) in the order of the measures."""
+    fences, reach = [], FENCE + FENCE_ERROR / F.sqrt("n")
     for name, least in MIN_SPREAD.items():
         q = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75)))
-        spread = FENCE * F.greatest(q[1] - q[0], F.lit(least))
+        spread = reach * F.greatest(q[1] - q[0], F.lit(least))
         fences.append(F.struct((q[0] - spread).alias("low"), (q[1] + spread).alias("high")))
     return sketches.withColumn("limits", F.array(*fences)).drop(*MIN_SPREAD)
 
@@ -103,13 +107,11 @@ def thresholds(measured_docs: DataFrame, language: str, source: str) -> DataFram
         "sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MIN_SPREAD]]
     per_language = _limits(per_source.groupBy("_language").agg(*merged)).select(
-        F.col("_language").alias("_l"), F.col("n").alias("n_l"), F.col("limits").alias("limits_l"))
-    overall = _limits(per_source.agg(*merged)).select(F.col("limits").alias("limits_all"))
+        F.col("_language").alias("_l"), F.col("limits").alias("limits_l"))
     return (
         _limits(per_source).join(per_language, F.col("_language").eqNullSafe(F.col("_l")))
-        .crossJoin(F.broadcast(overall))
-        .select("_language", "_source", F.when(F.col("n") >= MIN_GROUP, F.col("limits"))
-                .when(F.col("n_l") >= MIN_GROUP, F.col("limits_l")).otherwise(F.col("limits_all")).alias("_limits"))
+        .select("_language", "_source", F.when(F.col("n") >= MIN_SOURCE, F.col("limits"))
+                .otherwise(F.col("limits_l")).alias("_limits"))
     )
 
 
