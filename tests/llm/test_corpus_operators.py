@@ -132,6 +132,19 @@ def test_patterns_and_masks(spark):
     assert personal_data.masked(docs.limit(0)).count() == 0
 
 
+def test_every_rewritten_form_gets_a_window():
+    # Made-up personal data.
+    values = ["anna@example.com", "first.last@mail.example-site.org", "10.0.0.3", "4111 1111 1111 1111", "+1 (555) 555-0199"]
+    rng = np.random.default_rng(0)
+    for value in values:
+        kind = personal_data.pattern_spans(value)[0][1]
+        for form in {personal_data._rewritten(kind, value, rng) for _ in range(300)}:
+            text = "words " * 30 + form + " words" * 30
+            assert any(start <= 180 and 180 + len(form) <= start + personal_data.WINDOW
+                       for start in personal_data._windows(text)), form
+    assert not list(personal_data._windows("We met at home. Then we left."))
+
+
 def test_tagger_gradients_and_held_out_accuracy():
     rng = np.random.default_rng(0)
     weights = sequence_tagger.fresh(6, 3, 4, 0)

@@ -3,9 +3,9 @@
 Fixed patterns find the usual forms. A character tagger finds others, such as
 spelled-out addresses and numbers without a country code. It is trained on spans
 that the patterns label in a bounded sample of the corpus, half of them rewritten
-in other forms. Every such form has a digit, an @ sign or a spelled-out one, so
-overlapping windows are laid over the surroundings of all of those in the whole
-text; what the windows find is reconciled over the text.
+in other forms. Every such form has a digit, an @ sign, a spelled-out sign or the
+word "at" before a host name, so overlapping windows are laid over the surroundings
+of all of those in the whole text; what the windows find is reconciled over the text.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ NUMBERS = (
 )
 # Texts that most likely hold a span of the patterns.
 LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|(?:[0-9][ -]?){14}|\+[0-9][ ().0-9-]{9}"
-ANCHOR = re.compile(r"[0-9@]|\((?:at|dot)\)|\[(?:at|dot)\]| dot ", re.I)
+ANCHOR = re.compile(
+    r"[0-9@]|\((?:at|dot)\)|\[(?:at|dot)\]| dot |\sat\s+[a-z0-9-]+(?:\.|\s+\.\s+)[a-z0-9-]", re.I)
 
 # Windows of this many characters, each half over the one before.
 WINDOW = 80
