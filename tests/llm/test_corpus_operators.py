@@ -58,6 +58,16 @@ def test_article_without_page_furniture():
     assert [main_text.extracted(x) for x in (None, "", "<p>", "<", "<!-- open")] == ["", "", "", "<", ""]
 
 
+def test_all_parts_of_an_article_without_its_own_element():
+    long = "<p>" + "A long paragraph, with commas, and many words. " * 8 + "</p>"
+    page = ("<body><div class='top-menu'><p>Menu</p></div><div class='story'><section>" + long * 10 + "</section>"
+            "<h3>Then</h3><ul><li>one</li><li>two</li></ul><section><p>Short end.</p></section>"
+            "<ul><li><a href=/a>Other page</a></li><li><a href=/b>Next page</a></li></ul></div>"
+            "<div class='bottom'>Imprint</div></body>")
+    lines = main_text.extracted(page).split("\n")
+    assert len(lines) == 14 and lines[10:] == ["Then", "one", "two", "Short end."]
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs, empty):
     import tiktoken
 

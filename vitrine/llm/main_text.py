@@ -1,9 +1,10 @@
 """Main text of web pages by tree scoring.
 
 Paragraphs give points for their length and commas to the elements around them,
-less with each level. Link-heavy elements are marked down. The element with most
-points and its siblings of similar weight hold the article; page furniture is
-left out wherever it stands.
+less with each level. Link-heavy elements are marked down. From the element with
+most points the article reaches up to the one that holds nearly all paragraphs and
+every part that continues the text. All of it is kept but page furniture and lists
+of links.
 """
 
 from __future__ import annotations
@@ -31,18 +32,23 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|header"
     r"|masthead|menu|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|search"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements of running text: where one stands beside a part of the article, the article goes on.
+FLOW = HEADINGS | frozenset("p section ul ol dl table pre blockquote figure".split())
+NEARLY_ALL = 0.9
 
 
 class Node:
     """An element with its children in order; text is kept as strings among them."""
 
-    __slots__ = ("tag", "parent", "children", "furniture", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "furniture", "score", "chars", "linked", "points", "names", "inside")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.children: list[Node | str] = []
-        self.score, self.chars, self.linked = 0.0, 0, 0
+        self.score, self.chars, self.linked, self.points = 0.0, 0, 0, 0.0
+        self.names = ""
+        self.inside: bool = parent is not None and (parent.inside or parent.tag in ("article", "main"))
 
 
 def parsed(html: str) -> Node:
@@ -75,6 +81,7 @@ def parsed(html: str) -> Node:
         node = Node(tag, here, bool(tag in FURNITURE and not (tag == "header" and outer)
                                     or names and tag not in ("html", "body", "article", "main")
                                     and FURNITURE_NAMES.search(names)))
+        node.names = names
         here.children.append(node)
         if tag not in VOID:
             here = node
@@ -97,14 +104,29 @@ def _weigh(root: Node) -> list[Node]:
         if node.tag in PARAGRAPHS and direct and node.parent is not None:
             commas = own.count(",") + own.count("،") + own.count("，")
             points = (1 + commas + min(direct / 100, 3)) * (1 - node.linked / max(node.chars, 1))
+            node.points += points
             share, up = 1.0, node.parent
             while up is not None and share > 0.1:
                 up.score += points * share
                 scored.append(up)
                 share, up = share / 2, up.parent
+        if node.parent is not None:
+            node.parent.points += node.points
     return scored
 
 
+def _links(node: Node) -> bool:
+    """Whether the element is a list of links outside an article's own element."""
+    return not node.inside and node.tag in ("ul", "ol") and 2 * node.linked > node.chars
+
+
+def _goes_on(node: Node) -> bool:
+    """Whether running text, or an element of the same kind, stands beside this one."""
+    return node.tag in FLOW or any(
+        c is not node and isinstance(c, Node) and c.chars and not c.furniture and 2 * c.linked <= c.chars
+        and (c.tag in FLOW or (c.tag, c.names) == (node.tag, node.names)) for c in node.parent.children)
+
+
 def _blocks(node: Node, out: list[list[str]]) -> None:
     """Gather the visible text below ``node``, a new entry at each block's edge."""
     stack: list[Node | str | None] = [node]
@@ -116,7 +138,7 @@ def _blocks(node: Node, out: list[list[str]]) -> None:
             out[-1].append(item)
         elif item.tag == "br":
             out[-1].append(" ")
-        elif not item.furniture:
+        elif not item.furniture and not _links(item):
             edge = item.tag in BLOCKS
             if edge:
                 stack.append(None)
@@ -137,14 +159,11 @@ def extracted(html: str | None) -> str:
         up = up.parent
     if up is not None:
         best = up  # an article's own element holds its headings and parts as well
-    chosen = [best]
-    if best.parent is not None and best.tag not in ("body", "main"):
-        chosen = [c for c in best.parent.children if isinstance(c, Node) and not c.furniture and (
-            c is best or c.tag == best.tag and c.score >= SIBLING_SHARE * best.score
-            or c.tag in ("h1", "h2", "p") and c.chars and c.linked < c.chars / 4)]
+    else:
+        while best.parent is not None and (best.points < NEARLY_ALL * root.points or _goes_on(best)):
+            best = best.parent
     out: list[list[str]] = [[]]
-    for node in chosen:
-        _blocks(node, out)
+    _blocks(best, out)
     return "\n".join(line for parts in out if (line := " ".join("".join(parts).split())))
 
 
