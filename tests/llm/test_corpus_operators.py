@@ -68,6 +68,19 @@ def test_all_parts_of_an_article_without_its_own_element():
     assert len(lines) == 14 and lines[10:] == ["Then", "one", "two", "Short end."]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_that_only_contain_a_furniture_word(element):
+    page = (f"<body><div class='site-header'><p>Site</p></div><{element}><div class='article-header'><h1><a href=/t>Title</a></h1></div>"
+            "<p>First, long, enough, to count.</p><h2 id='search-algorithms'>Search algorithms</h2><p>Second, part.</p>"
+            "<section id='related-work'><h2>Related work</h2><p>Third, part.</p></section>"
+            "<section id='notice'><h2 class='header'>Notice</h2><p>Fourth, part.</p></section>"
+            "<div class='related'><p>Read this, too.</p></div><div id='comments'><p>Nice, text.</p></div>"
+            f"<div class='related-posts'><a href=/a>One</a> <a href=/b>Two</a></div></{element}></body>")
+    assert main_text.extracted(page).split("\n") == [
+        "Title", "First, long, enough, to count.", "Search algorithms", "Second, part.", "Related work", "Third, part.",
+        "Notice", "Fourth, part."]
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs, empty):
     import tiktoken
 

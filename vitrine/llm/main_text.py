@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|[^<]+|<", re.S | re.I)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3"
@@ -33,6 +33,7 @@ FURNITURE_NAMES = re.compile(
     r"|masthead|menu|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|search"
     r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+UNNAMED = HEADINGS | {"html", "body", "article", "main"}  # never furniture by name
 # Elements of running text: where one stands beside a part of the article, the article goes on.
 FLOW = HEADINGS | frozenset("p section ul ol dl table pre blockquote figure".split())
 NEARLY_ALL = 0.9
@@ -41,19 +42,62 @@ NEARLY_ALL = 0.9
 class Node:
     """An element with its children in order; text is kept as strings among them."""
 
-    __slots__ = ("tag", "parent", "children", "furniture", "score", "chars", "linked", "points", "names", "inside")
+    __slots__ = ("tag", "parent", "children", "furniture", "score", "chars", "linked", "points", "names", "inside",
+                 "heading", "titled", "doubtful", "headed")
 
     def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.children: list[Node | str] = []
         self.score, self.chars, self.linked, self.points = 0.0, 0, 0, 0.0
-        self.names = ""
+        self.names, self.doubtful, self.headed = "", False, 0
         self.inside: bool = parent is not None and (parent.inside or parent.tag in ("article", "main"))
+        self.heading: Node | None = None  # the first one below
+        self.titled = False  # holds the page's title or main part
+
+
+def _text(node: Node) -> str:
+    out, stack = [], [node]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            out.append(item)
+        else:
+            stack.extend(reversed(item.children))
+    return "".join(out)
+
+
+def _name(node: Node, attributes: str, unsure: list[tuple[Node, str, bool]]) -> None:
+    """Mark furniture by its names; what depends on the element's content goes to ``unsure``.
+
+    A whole class or role counts everywhere. A part of one, as in ``article-header``, says little inside an article.
+    """
+    found = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
+    ident = " ".join(value for kind, value in found if kind == "id").strip()
+    node.names = " ".join(value for kind, value in found if kind != "id")
+    if node.furniture or node.tag in UNNAMED:
+        return
+    if any(FURNITURE_NAMES.fullmatch(name) for name in node.names.split()):
+        node.furniture = True
+    elif FURNITURE_NAMES.search(node.names):
+        if node.inside:
+            node.doubtful = True
+        else:
+            unsure.append((node, "", True))
+    elif FURNITURE_NAMES.fullmatch(ident) or not node.inside and FURNITURE_NAMES.search(ident):
+        unsure.append((node, ident, not FURNITURE_NAMES.fullmatch(ident)))
+
+
+def _settle(unsure: list[tuple[Node, str, bool]]) -> None:
+    """Furniture by id, unless the id was made from a heading, or by a part of a name, unless the title is in it."""
+    for node, ident, by_part in unsure:
+        slug = re.sub(r"[\W_]+", "-", _text(node.heading).lower()).strip("-") if ident and node.heading else None
+        node.furniture = not (by_part and node.titled) and (slug is None or slug != re.sub(r"[\W_]+", "-", ident.lower()))
 
 
 def parsed(html: str) -> Node:
     """The element tree. Unclosed paragraphs and items end where the next one or their container does."""
     root = here = Node("html", None)
+    unsure: list[tuple[Node, str, bool]] = []
     for m in TOKEN.finditer(html):
         tag = m[3]
         if tag is None:
@@ -76,15 +120,19 @@ def parsed(html: str) -> Node:
                     here = at.parent
                     break
                 at = at.parent
-        names = " ".join(x for found in NAMES.findall(m[4] or "") for x in found if x)
         outer = here.tag == "article" or here.tag == "main"
-        node = Node(tag, here, bool(tag in FURNITURE and not (tag == "header" and outer)
-                                    or names and tag not in ("html", "body", "article", "main")
-                                    and FURNITURE_NAMES.search(names)))
-        node.names = names
+        node = Node(tag, here, tag in FURNITURE and not (tag == "header" and outer))
+        _name(node, m[4] or "", unsure)
+        up = here
+        while tag in HEADINGS and up is not None and up.heading is None:
+            up.heading, up = node, up.parent
+        up = here
+        while tag in ("h1", "main") and up is not None and not up.titled:
+            up.titled, up = True, up.parent
         here.children.append(node)
         if tag not in VOID:
             here = node
+    _settle(unsure)
     return root
 
 
@@ -100,6 +148,7 @@ def _weigh(root: Node) -> list[Node]:
         inline = [c for c in node.children if isinstance(c, Node) and not c.furniture]
         node.chars = len(own.strip()) + sum(c.chars for c in inline)
         node.linked = node.chars if node.tag == "a" else sum(c.linked for c in inline)
+        node.headed = node.linked if node.tag in HEADINGS else sum(c.headed for c in inline)
         direct = len(own.strip()) + sum(c.chars for c in inline if c.tag not in BLOCKS)
         if node.tag in PARAGRAPHS and direct and node.parent is not None:
             commas = own.count(",") + own.count("،") + own.count("，")
@@ -116,8 +165,11 @@ def _weigh(root: Node) -> list[Node]:
 
 
 def _links(node: Node) -> bool:
-    """Whether the element is a list of links outside an article's own element."""
-    return not node.inside and node.tag in ("ul", "ol") and 2 * node.linked > node.chars
+    """Whether the element is a list of links: outside an article any such list, inside only one named like furniture.
+
+    Headings may be links to themselves and don't count.
+    """
+    return (node.doubtful or not node.inside and node.tag in ("ul", "ol")) and 2 * (node.linked - node.headed) > node.chars
 
 
 def _goes_on(node: Node) -> bool:
