@@ -168,6 +168,33 @@ def test_every_rewritten_form_gets_a_window():
     assert not list(personal_data._windows("We met at home. Then we left."))
 
 
+def test_long_addresses_are_found_whole(monkeypatch):
+    # Made-up addresses among accented letters; the stand-in tagger takes everything else for an address.
+    def plain_letters(weights, codes):
+        return np.where((codes == 0) | (codes == personal_data.OTHER), 0, 2)
+
+    monkeypatch.setattr(sequence_tagger, "decoded", plain_letters)
+    for address in ("first.last [at] informatics [dot] example-university [dot] edu",
+                    "first.last [at] " + "department [dot] " * 30 + "example [dot] edu"):
+        for before in range(0, 170, 7):
+            text = "é" * before + address + "é" * 200
+            assert personal_data.tagged_spans([text, address], {}) == [
+                [(before, 0, before + len(address))], [(0, 0, len(address))]]
+
+
+def test_spelled_out_addresses_of_unseen_hosts_are_found():
+    # Made-up addresses, of one host in the texts learnt from.
+    rng = random.Random(6)
+    texts = [" ".join([*rng.choices(WORDS, k=30), f"user{i}@mail.example.com", *rng.choices(WORDS, k=30)]) for i in range(50)]
+    weights = sequence_tagger.trained(*personal_data._examples(texts), personal_data.OTHER + 1, 9)
+    found = 0
+    for form in ("anna at example.org", "j.smith [at] uni-example [dot] edu", "info (at) shop . example . net"):
+        for _ in range(10):
+            text = " ".join([*rng.choices(WORDS, k=12), form, *rng.choices(WORDS, k=12)])
+            found += form in [text[s:e] for s, _, e in personal_data.tagged_spans([text], weights)[0]]
+    assert found >= 24
+
+
 def test_tagger_gradients_and_held_out_accuracy():
     rng = np.random.default_rng(0)
     weights = sequence_tagger.fresh(6, 3, 4, 0)

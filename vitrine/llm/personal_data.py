@@ -5,14 +5,17 @@ spelled-out addresses and numbers without a country code. It is trained on spans
 that the patterns label in a bounded sample of the corpus, half of them rewritten
 in other forms. Every such form has a digit, an @ sign, a spelled-out sign or the
 word "at" before a host name, so overlapping windows are laid over the surroundings
-of all of those in the whole text; what the windows find is reconciled over the text.
+of all of those in the whole text. What a window's edge cuts is looked at again in a
+wider one, and what the windows find is reconciled over the text.
 """
 
 from __future__ import annotations
 
 import pickle
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,10 +40,17 @@ NUMBERS = (
 LIKELY = r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|(?:[0-9][ -]?){14}|\+[0-9][ ().0-9-]{9}"
 ANCHOR = re.compile(
     r"[0-9@]|\((?:at|dot)\)|\[(?:at|dot)\]| dot |\sat\s+[a-z0-9-]+(?:\.|\s+\.\s+)[a-z0-9-]", re.I)
+# A whole address with its signs spelled out or set apart.
+_DOT = r"(?:\s+\.\s+|\s*[\[(]dot[\])]\s*|\s+dot\s+)"
+SPELLED = re.compile(
+    rf"(?<![a-z0-9._%+-])(?:[a-z0-9._%+-]++{_DOT})*[a-z0-9._%+-]++(?:\s*(?:@|[\[(]at[\])])\s*|\s+at\s+)"
+    rf"[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)+", re.I | re.A)
 
 # Windows of this many characters, each half over the one before.
 WINDOW = 80
 REACH = 40
+# An e-mail address has at most 254 characters, and fewer than this many with every dot spelled out.
+LONGEST = 1280
 # Different texts that the tagger learns from, and windows made of them.
 SAMPLE, EXAMPLES = 600, 4000
 LETTERS = {c: i + 1 for i, c in enumerate("abcdefghijklmnopqrstuvwxyz @.-+()[]_%/:,\n=\"")}
@@ -87,6 +97,16 @@ def _codes(text: str) -> np.ndarray:
     return CODE[np.minimum(points, len(CODE) - 1)]
 
 
+def _varied(words: list[str], rng: np.random.Generator) -> str:
+    """An e-mail address made of words of the texts, so that the tagger learns the form and not a corpus' few hosts."""
+    def some(least: int, most: int) -> list[str]:
+        return [words[rng.integers(len(words))] for _ in range(rng.integers(least, most + 1))]
+
+    name = (".", "_", "-", "")[rng.integers(4)].join(some(1, 2)) + ("", "", str(rng.integers(100)))[rng.integers(3)]
+    host = [("-".join(some(1, 2))), *some(0, 1), ("com", "org", "net", "edu", "de", "fr", "es", "io")[rng.integers(8)]]
+    return name + "@" + ".".join(host).lower()
+
+
 def _rewritten(kind: int, value: str, rng: np.random.Generator) -> str:
     """The same address or number in a form that the patterns don't know."""
     digits = re.sub("[^0-9]", "", value)
@@ -106,6 +126,7 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Labelled windows: around spans, as found or rewritten, and around other digits."""
     rng, windows, tags = np.random.default_rng(7), [], []
     sources = []
+    words = [w for text in texts for w in re.findall("[A-Za-z]{2,12}", text[:2000])] or ["name"]
     for text in texts:
         spans = pattern_spans(text)
         covered = _covered(spans, len(text))
@@ -128,6 +149,7 @@ def _examples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             labels.append(np.zeros(start - here, np.int64))
             value = text[start:end]
             if value:
+                value = _varied(words, rng) if kind == 0 and rng.random() < 0.6 else value
                 value = _rewritten(kind, value, rng) if rng.random() < 0.5 else value
                 parts.append(value)
                 labels.append(np.full(len(value), 2 * kind + 2))
@@ -168,33 +190,78 @@ def _windows(text: str) -> Iterator[int]:
             start = covered - WINDOW // 2
 
 
+def _fitted(text: str, start: int, end: int) -> tuple[int, int]:
+    """The bounds of the written-out e-mail address that a find touches, or the find's own."""
+    first = max(0, start - LONGEST)
+    for m in SPELLED.finditer(text[first:end + LONGEST]):
+        if first + m.start() < end and start < first + m.end():
+            return first + m.start(), first + m.end()
+    return start, end
+
+
+def _wider(cut: list[tuple[int, int]], whole: list[tuple[int, int]], width: int) -> Iterator[tuple[int, tuple[int, int]]]:
+    """Starts of windows of ``width`` around the cut finds that lie in no whole one, with those finds."""
+    whole = sorted(whole)
+    starts, ends = [s for s, _ in whole], list(accumulate((e for _, e in whole), max))
+    for start, end in cut:
+        before = bisect_right(starts, start)
+        if not before or ends[before - 1] < end:
+            step = width // 4  # finds close together share a window
+            yield max(0, round(((start + end) / 2 - width / 2) / step)) * step, (start, end)
+
+
 def tagged_spans(texts: list[str], weights: Weights) -> list[list[Span]]:
-    """What the tagger finds in each text. Of overlapping finds the one farthest from its window's edges stays."""
-    places = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
+    """What the tagger finds in each text.
+
+    Finds cut by their window's edge are decoded again in windows twice as wide, until they lie whole in one.
+    Of overlapping finds those stay first, then the one farthest from its window's edges.
+    """
     found: list[list[tuple[int, Span]]] = [[] for _ in texts]
-    for k in range(0, len(places), 2048):
-        some = places[k:k + 2048]
-        codes = np.zeros((len(some), WINDOW), np.int64)
-        for row, (i, start) in enumerate(some):
-            part = _codes(texts[i][start:start + WINDOW])
-            codes[row, :len(part)] = part
-        tags = sequence_tagger.decoded(weights, codes)
-        for row in np.flatnonzero(tags.any(axis=1)):
-            i, start = some[row]
-            line = tags[row].tolist() + [0]
-            at = 0
-            while at < WINDOW:
-                if not line[at]:
-                    at += 1
-                    continue
-                kind, end = (line[at] - 1) // 2, at + 1
-                while line[end] == 2 * kind + 2:
-                    end += 1
-                value = texts[i][start + at:start + end]
-                left, right = len(value) - len(value.lstrip()), len(value) - len(value.rstrip())
-                if _valid(kind, value):
-                    found[i].append((min(at, WINDOW - end), (start + at + left, kind, start + end - right)))
-                at = end
+    # (text, start) -> the cut finds that the window is laid around
+    places: dict[tuple[int, int], list[tuple[int, int]]] = {
+        (i, start): [] for i, text in enumerate(texts) for start in _windows(text)}
+    width = WINDOW
+    while places:
+        whole: dict[int, list[tuple[int, int]]] = {}
+        cut: dict[int, list[tuple[int, int]]] = {}
+        order, most = list(places), 2048 * WINDOW // width
+        for k in range(0, len(order), most):
+            some = order[k:k + most]
+            codes = np.zeros((len(some), width), np.int64)
+            for row, (i, start) in enumerate(some):
+                part = _codes(texts[i][start:start + width])
+                codes[row, :len(part)] = part
+            tags = sequence_tagger.decoded(weights, codes)
+            for row in np.flatnonzero(tags.any(axis=1)):
+                i, start = some[row]
+                line = tags[row].tolist() + [0]
+                at = 0
+                while at < width:
+                    if not line[at]:
+                        at += 1
+                        continue
+                    kind, end = (line[at] - 1) // 2, at + 1
+                    while line[end] == 2 * kind + 2:
+                        end += 1
+                    here, there = start + at, start + end
+                    # The text's own ends cut nothing.
+                    room = min(at if start else width, width - end if start + width < len(texts[i]) else width)
+                    (whole if room else cut).setdefault(i, []).append((here, there))
+                    if room and any(here < e and s < there for s, e in places[i, start]):
+                        room += 2 * LONGEST
+                    if kind == 0:
+                        here, there = _fitted(texts[i], here, there)
+                    value = texts[i][here:there]
+                    left, right = len(value) - len(value.lstrip()), len(value) - len(value.rstrip())
+                    if _valid(kind, value):
+                        found[i].append((room, (here + left, kind, there - right)))
+                    at = end
+        width *= 2
+        places = {}
+        if width <= 2 * LONGEST:
+            for i, finds in cut.items():
+                for start, find in _wider(finds, whole.get(i, []), width):
+                    places.setdefault((i, start), []).append(find)
     return [_apart(sorted(f, key=lambda x: (-x[0], x[1])), []) for f in found]
 
 
