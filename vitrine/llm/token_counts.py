@@ -1,8 +1,8 @@
 """Token counts of whole texts for a byte-level BPE vocabulary.
 
 Texts arrive in Arrow batches. They are cut at places where the vocabulary's
-split pattern always cuts, gathered into runs of about equal bytes, and encoded
-run by run; only lengths leave the function.
+split pattern always cuts, and encoded piece by piece; only lengths leave the
+function.
 """
 
 from __future__ import annotations
