@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
-    byte_pairs, fingerprints, language_model, main_text, near_duplicates, packing, personal_data, quality, sharding,
-    token_counts,
+    byte_pairs, fingerprints, language_model, lexical_search, main_text, near_duplicates, packing, personal_data, quality, sharding,
+    shingle_join, token_counts, whitening,
 )
 
 SHARDS = 24
@@ -117,3 +117,25 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("f.base").cast("binary"), 256).alias("base_sha256"),
                         joined("f.spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the eight strongest components, one row for each.
+
+    ``deviation`` is null where it exceeds 64 bits; ``exact_deviation`` holds it in any case.
+    """
+    found = whitening.whitened(_table(spark, source, "embeddings").select("vec_id", "embedding"))
+    return found.select(
+        "row.vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", "explained",
+        "identity_error", F.col("deviation").alias("exact_deviation"))
+
+
+def ranked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best documents for every benchmark item, searched by the item's terms."""
+    return lexical_search.ranked(
+        _table(spark, source, "documents").select("doc_id", "text"), _table(spark, source, "benchmark"))
+
+
+def documents_with_common_shingles(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's number of four-word shingles, and the smallest id among those it is linked with."""
+    return shingle_join.joined(_table(spark, source, "documents").select("doc_id", "text"))
