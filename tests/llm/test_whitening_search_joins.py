@@ -184,7 +184,7 @@ def near_copies(seed=11):
     return texts + texts[:6] + ODD_TEXTS
 
 
-@pytest.mark.parametrize("chunk", [4_000_000, 500])
+@pytest.mark.parametrize("chunk", [2_000_000, 500])
 def test_join_links_what_a_plain_comparison_links(spark, monkeypatch, chunk):
     monkeypatch.setattr(shingle_join, "CHUNK_SHINGLES", chunk)
     docs = list(enumerate(near_copies()))

@@ -33,7 +33,9 @@ PERCENT = 85
 # One in so many shingles is looked at when sets are ruled out and families formed.
 SAMPLED = 4
 # Shingles in one chunk of a family.
-CHUNK_SHINGLES = 4_000_000
+CHUNK_SHINGLES = 2_000_000
+# So many keys, some 30 MB, go to every executor; more meet the texts in a shuffle.
+BROADCAST_KEYS = 2_000_000
 FAN_OUT = 8
 BITMAP_BYTES = 64_000_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -199,8 +201,8 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     # A family of one chunk has one tree; of more, every two chunks have one.
     others = F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk")))
-    trees = members.select("digest", "family", "least", "chunk", F.explode(others).alias("other")).select(
-        "digest", "family", "least", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
+    trees = members.select("digest", "family", "chunk", F.explode(others).alias("other")).select(
+        "digest", "family", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
 
     @F.arrow_udf("struct<digest:bigint,tokens:array<bigint>>")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -228,9 +230,11 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
         if len(sets) > 1:
             yield found()
 
-    texts = docs.join(members.select("least", F.col("digest").alias("known")), F.col("key") == F.col("least")).select(
-        "known", whole("text").alias("set")).where("set.digest = known").select("set.*")
-    dealt = trees.select("digest", "family", "i", "j").join(texts, "digest").select("family", "i", "j", "digest", "tokens")
+    # One text of each set is read again for all its shingles; only few sets get here.
+    keys = stored(families.select(F.col("least").alias("key")).distinct(), "keys")
+    found = docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
+    texts = stored(found.select(whole("text").alias("set")), "texts").select("set.*")
+    dealt = trees.join(texts, "digest").select("family", "i", "j", "digest", "tokens")
     return dealt.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(searched, "a bigint, b bigint")
 
 
