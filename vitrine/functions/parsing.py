@@ -24,6 +24,13 @@ def _column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def readable(c: str | Column, dtype: str) -> Column:
+    """The value of a text as ``dtype``, NULL for a text of another form. Surrounding blanks are ignored."""
+    raw = _column(c)
+    form = TIMESTAMP_FORM if dtype.startswith("timestamp") else NUMBER_FORM
+    return F.when(raw.rlike(form), raw.try_cast(dtype))
+
+
 def strict_cast(c: str | Column, dtype: str, what: str | None = None) -> Column:
     """Cast text to ``dtype``; NULL stays NULL, a present value of another form raises.
 
@@ -31,8 +38,7 @@ def strict_cast(c: str | Column, dtype: str, what: str | None = None) -> Column:
     """
     raw = _column(c)
     label = what or (c if isinstance(c, str) else "value")
-    form = TIMESTAMP_FORM if dtype.startswith("timestamp") else NUMBER_FORM
-    parsed = F.when(raw.rlike(form), raw.try_cast(dtype))
+    parsed = readable(raw, dtype)
     return F.when(raw.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"cannot read {label} as {dtype}: '"), raw, F.lit("'")))
     ).cast(dtype)

@@ -16,7 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.plans import business, customers, marts, operations, pricing, profiling, staging, statistics
+from vitrine.operators.reshape import long_rows
+from vitrine.plans import (baskets, business, customers, marts, operations, price_models, pricing, profiling,
+                           review_terms, staging, statistics, validation)
+from vitrine.refresh import refresh
 from vitrine.sources.layers import Layers, count_rows, work_root
 from vitrine.sources.raw import RAW_COLUMNS, RawTables, read_raw
 
@@ -342,9 +345,14 @@ def _write_staging(layers: Layers, table: str, df: DataFrame) -> DataFrame:
     return layers.write("staging", table, df)
 
 
+def stage_orders(layers: Layers, orders: DataFrame) -> DataFrame:
+    """Merge the delivered ones of an extract's orders into ``staging.orders`` by order id."""
+    return _write_staging(layers, "orders", staging.staging_orders(orders))
+
+
 def staging_orders(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Merge the delivered orders of the extract into ``staging.orders`` by order id."""
-    return _write_staging(_layers(spark, warehouse, "staging"), "orders", staging.staging_orders(_t(spark, source).orders))
+    return stage_orders(_layers(spark, warehouse, "staging"), _t(spark, source).orders)
 
 
 def staging_order_items(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -419,6 +427,50 @@ def marts_layer_build(spark: SparkSession, source: str, warehouse: str | None =
     return count_rows(layers.write_many("marts", _marts_frames(_t(spark, source))))
 
 
+def sales_fact_mart(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    t = _t(spark, source)
+    return _layers(spark, warehouse, "marts").write("marts", "sales_fact", marts.sales_facts(
+        t.orders, t.order_items, t.order_reviews, t.customers, t.sellers, t.products, t.category_translation))
+
+
+# --- price models, reviews, baskets ----------------------------------------------------------
+
+def product_price_model(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return price_models.product_price_model(t.order_items, t.order_reviews, t.products)
+
+
+def category_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return price_models.category_price_elasticity(t.orders, t.order_items, t.products)
+
+
+def review_terms_by_score(spark: SparkSession, source: str) -> DataFrame:
+    return review_terms.review_terms_by_score(_t(spark, source).order_reviews)
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, source).order_items)
+
+
+# --- validation ------------------------------------------------------------------------------
+
+def quarantine_invalid_rows(spark: SparkSession, source: str, warehouse: str | None = None,
+                            as_of: datetime | None = None) -> DataFrame:
+    """Write the valid and the invalid rows of the order tables apart, and count the rows that break each rule."""
+    return validation.quarantine_invalid_rows(_t(spark, source).all(), _layers(spark, warehouse, "quarantine"), as_of)
+
+
+# --- keeping all layers up to date -----------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, delivery: str, extracts: dict[str, str], warehouse: str) -> DataFrame:
+    """Load a delivery of CSV extracts (path by table) and bring every table of the warehouse up to date.
+
+    Returns the rows of each table, as (layer, table_name, rows). See ``vitrine.refresh``.
+    """
+    return refresh(Layers(spark, warehouse, listed=False), delivery, extracts)
+
+
 # --- whole runs -----------------------------------------------------------------------------
 
 PROFILING_SCRIPT = [
@@ -458,3 +510,20 @@ def profiling_script_run(spark: SparkSession, source: str, warehouse: str | None
 def eda_notebook_run(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The whole exploratory analysis: the numbers behind every exploratory chart."""
     return _run(spark, source, warehouse, "exploration", EXPLORATORY_ANALYSIS)
+
+
+def profiling_results(spark: SparkSession, source: str, as_of: datetime | None = None) -> DataFrame:
+    """Every value of the profiling script's and the exploratory analysis's reports, one per row.
+
+    Rows are (report, item, metric, number, text); see ``operators.reshape``. ``as_of`` is the time after which a
+    purchase lies in the future (default: now).
+    """
+    without_key = {"price_range_profile", "date_validation", "geolocation_validation", "missing_category_impact",
+                   "price_summary", "price_review_correlation", "seasonality_summary"}
+    found = []
+    for name in dict.fromkeys(PROFILING_SCRIPT + EXPLORATORY_ANALYSIS):
+        if name == "price_review_trend":  # a line to draw, not a result to compare
+            continue
+        df = date_validation(spark, source, as_of) if name == "date_validation" else globals()[name](spark, source)
+        found.append(long_rows(df, name, None if name in without_key else df.columns[0]))
+    return reduce(DataFrame.unionByName, found)

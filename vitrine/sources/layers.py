@@ -7,10 +7,15 @@ warehouse path); ``work_root`` derives a fresh one from the session.
 
 Every write makes a new version of its table beside the current one and takes
 over only when it is complete, so a failed load or merge leaves the old rows.
+
+A table that only ever grows can be kept in named parts instead, at
+``<root>/<layer>/<table>/parts/<part>/<attempt>``: adding a part writes its rows
+alone, and counts once however often it is tried.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -46,12 +51,29 @@ class Layers:
         self.root = root.rstrip("/")
         self.listed = listed
 
+    def _complete(self, pattern: str) -> list[str]:
+        """Folders that match ``pattern`` under the root and are wholly written, in the order of their names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
+
     def _versions(self, layer: str, table: str) -> list[str]:
         """Folders of the table's complete versions, oldest first."""
-        jvm = self.spark._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{table}/v*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(status.getPath().getParent().toString() for status in found or [])
+        return self._complete(f"{layer}/{table}/v*")
+
+    def parts(self, layer: str, table: str) -> dict[str, str]:
+        """The folder of each part of the table; of several complete attempts at a part the first one counts."""
+        found: dict[str, str] = {}
+        for path in self._complete(f"{layer}/{table}/parts/*/*"):
+            found.setdefault(path.split("/")[-2], path)
+        return found
+
+    def add_part(self, layer: str, table: str, part: str, df: DataFrame) -> None:
+        """Add the rows of ``df`` to the table as ``part``, unless it has that part already."""
+        if not re.fullmatch(r"[\w.-]+", part):
+            raise ValueError(f"a part's name may hold letters, digits, '_', '-' and '.': {part!r}")
+        if part not in self.parts(layer, table):
+            df.write.parquet(f"{self.root}/{layer}/{table}/parts/{part}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
     def _namespace(self, layer: str) -> None:
         # Located under the root, so the session's default warehouse folder is never touched.
@@ -73,10 +95,21 @@ class Layers:
         self._namespace(layer)
         path = f"{self.root}/{layer}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
+        written = self.spark.read.parquet(path)
         if self.listed:
-            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")  # an external table: its files stay
-            self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
-        return self.spark.read.parquet(path)
+            self._list(layer, table, path, written)
+        return written
+
+    def _list(self, layer: str, table: str, path: str, written: DataFrame) -> None:
+        """Point the catalog's table at a new version, in one step that readers never see half done."""
+        name = f"{layer}.{table}"
+        if self.spark.catalog.tableExists(name):
+            if self.spark.table(name).dtypes == written.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                return
+            # Its columns have changed, which only a new entry can show. An external table's files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet")
 
     def write_many(self, layer: str, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
         """Replace several tables of one layer, submitting the independent writes as concurrent jobs.
@@ -89,11 +122,15 @@ class Layers:
             return {name: f.result() for name, f in futures.items()}
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The table's current version."""
-        versions = self._versions(layer, table)
-        if not versions:
+        """The table's current version, or all its parts."""
+        found = self._versions(layer, table)[-1:] or list(self.parts(layer, table).values())
+        if not found:
             raise ValueError(f"{layer}.{table} has not been written under {self.root}")
-        return self.spark.read.parquet(versions[-1])
+        return self.spark.read.parquet(*found)
+
+    def read_if_any(self, layer: str, table: str) -> DataFrame | None:
+        """As ``read``, or none for a table never written."""
+        return self.read(layer, table) if self._versions(layer, table) or self.parts(layer, table) else None
 
     def tables(self, layer: str) -> DataFrame:
         return self.spark.sql(f"SHOW TABLES IN {layer}")
