@@ -328,3 +328,61 @@ def test_pipeline_on_repeated_and_missing_values(spark, docs):
         rows = stage(spark, rows, "")
         assert rows.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= rows.count() > 0
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_next_documents_by_keys_of_any_type(spark, kind):
+    texts = [" ".join(f"{i}w{j}" for j in range(12 + i % 5)) for i in range(60)]
+    keys = [i * 7 % 60 if kind == "long" else f"k{i * 7 % 60}" for i in range(60)]
+    data = [*zip(keys, texts), (keys[3], "the greatest text, ~"), (keys[3], "~ of this key"), (None, "no key here at all")]
+    df = spark.createDataFrame(data, f"doc_id {kind}, text string").repartition(3)
+    by_key = defaultdict(list)
+    for key, text in data:
+        by_key[key].append(text)
+    order = sorted((k for k in by_key if k is not None), reverse=True) + [None]
+    expected = Counter()
+    for key, after in zip(order, order[1:] + order[:1]):
+        for text in by_key[key]:
+            third = len(text) // 3
+            edited = text[:len(text) - third] + max(by_key[after])[:third]
+            expected[key, len(text), hashlib.sha256(edited.encode()).hexdigest()] += 1
+    got = fingerprints.compared_with_next(df)
+    assert Counter(tuple(r) for r in got.select("doc_id", "n_chars", "edited_sha256").collect()) == expected
+    # Alike as their texts' own fingerprints say.
+    prints = {r["text"]: r["p"] for r in fingerprints.fingerprinted(df, "text", "p").collect()}
+    for r in got.where("doc_id IS NOT NULL").collect():
+        after = order[order.index(r["doc_id"]) + 1]
+        same = sum(a == b for a, b in zip(r["fingerprint"], prints[max(by_key[after])])) / 128
+        assert r["near_next"] == pytest.approx(max(0, (same - 1 / 16) / (15 / 16)))
+
+
+@pytest.mark.parametrize("n_texts", [1, 20, 99, 100, 300])
+def test_a_source_is_judged_by_its_own_texts_at_every_size(spark, n_texts):
+    # Made-up English texts: one source uses longer words than all others.
+    rng = random.Random(9)
+    short, long = (["".join(rng.choices("abcdefgh", k=rng.randint(*span))) for _ in range(300)] for span in ((2, 6), (7, 11)))
+    rows = [(i, " ".join(rng.sample(short, 80)), "en", f"s{i % 4}") for i in range(1000)]
+    rows += [(1000 + i, " ".join(rng.sample(long, 80)), "en", "long") for i in range(n_texts)]
+    rows += [(2000, "# $ | " * 200 + " ".join(short[:80]), "en", "s1")]
+    kept = by_id(quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "kept")
+    assert [i for i, (good,) in kept.items() if not good] == [2000]
+
+
+def test_verdicts_leave_clashing_columns_alone(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    names = ["doc_id", "text", "lang", "source", "_language", "_words", "_limits", "n_words", "n_lines", "kept", "doc"]
+    df = spark.createDataFrame([(1, text, "en", "s", *"abcdefg"), (2, "short", "en", "s", *"abcdefg")], names)
+    assert [tuple(r) for r in quality.good_texts(df).collect()] == [(1, text, "en", "s", *"abcdefg")]
+    assert quality.judged(df).where("n_words = 60").select("_limits", "doc").first() == ("c", "g")
+
+
+def test_very_long_white_space(spark):
+    blank = " " * 2_000_000
+    df = spark.createDataFrame([(1, "a" + blank + "b"), (2, blank), (3, "a" + "\n" * 6000 + "b")], "doc_id long, text string")
+    counts = by_id(df.select("doc_id", token_counts.token_count(F.col("text"), f"{VOCABULARIES}/byte_bpe_50k.json").alias("n")), "n")
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{VOCABULARIES}/byte_bpe_50k.json")
+    assert counts == {i: (len(library.encode(t, add_special_tokens=False).ids),) for i, t in texts_of(df).items()}
+    ranks = f"{VOCABULARIES}/byte_bpe_multi_50k.tiktoken"
+    back = df.select("doc_id", byte_pairs.decode(byte_pairs.encode(F.col("text"), ranks), ranks).alias("b"))
+    assert {i: b.decode() for i, (b,) in by_id(back, "b").items()} == texts_of(df)

@@ -18,11 +18,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.llm.token_counts import SPLIT
+from vitrine.llm.token_counts import LONG_BLANK, SPACE, SPLIT
 
 REMEMBERED = 150_000
-# Unicode's white space. Python's \s has four control characters more.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Parts that the split pattern never reaches across: visible text with the space before it, or white space.
 PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
@@ -39,11 +37,14 @@ class PartIds(dict):
     def __init__(self, path: str):
         import tiktoken
 
-        self.merged = tiktoken.Encoding(
-            path, pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
+        ranks = read_ranks(path)
+        self.merged = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # A part of white space is one match of the split pattern, whose search can't go as deep as a long one needs.
+        self.whole = tiktoken.Encoding(
+            f"{path} whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.merged(part)
+        ids = self.whole(part) if LONG_BLANK.fullmatch(part) else self.merged(part)
         if len(self) >= REMEMBERED:
             self.clear()
         self[part] = packed = np.array(ids, np.int32).tobytes()

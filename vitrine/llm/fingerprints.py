@@ -62,53 +62,56 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (agree - 1 / DIGITS) / (1 - 1 / DIGITS))
 
 
-def successors(df: DataFrame, key: str) -> DataFrame:
-    """Rows (key, next) for every distinct key in descending order; the first follows the last.
+def _range_ends(df: DataFrame, key: str) -> list:
+    """Keys that cut ``df`` into ranges of about equal numbers of rows, one fewer than there are shuffle partitions.
 
-    Keys are sorted across tasks. Each task finds the successors within its
-    range, and one row per range carries the first key of the next.
+    Keys alone are dealt out by their order; the driver sees the greatest of each range.
     """
-    placed = stored(
-        df.select(key).distinct().repartitionByRange(F.col(key).desc()).sortWithinPartitions(F.col(key).desc())
-        .withColumn("_part", F.spark_partition_id()), "sorted-keys")
-    firsts = placed.groupBy("_part").agg(F.max(key).alias("_first"))
-    beyond = firsts.select("_part", F.coalesce(
-        F.lead("_first").over(Window.orderBy("_part")), F.max("_first").over(Window.partitionBy())).alias("_beyond"))
-    within = F.lead(key).over(Window.partitionBy("_part").orderBy(F.col(key).desc()))
-    return placed.withColumn("_next", within).join(F.broadcast(beyond), "_part").select(
-        key, F.coalesce("_next", "_beyond").alias("next"))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.select(key).where(F.col(key).isNotNull()).repartitionByRange(ranges, key)
+    ends = dealt.groupBy(F.spark_partition_id().alias("range")).agg(F.max(key).alias("end"))
+    return sorted(row["end"] for row in ends.collect())[:-1]
 
 
 def compared_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's fingerprint beside those of its edited text and of the next document.
 
     The edited text has its last third replaced by as many characters from the start of the next
-    document, by descending key. Rows that repeat a key have the same next document; where that one's
-    key repeats, its greatest text counts. Rows without a key come last, as one document.
+    document, by descending key of any type; after the last comes the first. Rows that repeat a key have the same
+    next document; where that one's key repeats, its greatest text counts. Rows without a key come last, as one
+    document.
+
+    Texts move once, into ranges of keys. Within a range a document finds the next one beside it, and
+    only the last document of each range travels on to the range above.
     """
-    least = F.lit(-(1 << 63))
-    rows = docs.select(F.coalesce(F.col(key), least).alias("_key"), F.col(key),
-                       F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    rows = rows.withColumn("n_chars", F.length("_text").cast("long"))
-    order = successors(rows.select("_key"), "_key")
-    # Only as much of the next document travels as its predecessor's third can take.
-    wanted = rows.groupBy("_key").agg((F.floor(F.max("n_chars") / 3)).cast("int").alias("_most")).join(order, "_key")
-    heads = (
-        rows.select(F.col("_key").alias("next"), "_text").join(
-            wanted.select("next", F.col("_key").alias("_for"), "_most"), "next")
-        .groupBy("_for").agg(F.max(F.struct(F.col("_text").substr(F.lit(1), F.col("_most")).alias("head"))).alias("_h"),
-                             F.first("next").alias("_next"))
-        .select(F.col("_for").alias("_key"), F.col("_h.head").alias("_head"), "_next")
-    )
+    ends = _range_ends(docs, key)
+    below = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < F.col("_key"))) if ends else F.lit(0)
+    rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text")).withColumn(
+        "_range", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(below))
+    # Ascending, so that the next document, by descending key, is the last row of the key before.
+    ascending = Window.partitionBy("_range").orderBy("_key", "_text")
+    follower = F.lead(F.struct("_key")).over(ascending)
+    placed = fingerprinted(rows, "_text", "fingerprint").withColumn("_follower", follower).withColumn(
+        "_last", F.when(follower.isNull() | ~F.col("_key").eqNullSafe(F.col("_follower._key")), F.struct("_text", "fingerprint")))
+    before = F.last("_last", ignorenulls=True).over(ascending.rowsBetween(Window.unboundedPreceding, -1))
+    # One document for each range: the greatest, which is next to the lowest of the range above.
+    greatest = rows.groupBy("_range").agg(F.max(F.struct("_key", "_text")).alias("_top")).select("_range", "_top._text")
+    edges = stored(fingerprinted(greatest, "_text", "fingerprint"), "edges")
+    top = F.struct("_text", "fingerprint")
+    in_order = Window.partitionBy().orderBy("_range")
+    edges = edges.select("_range", F.coalesce(
+        F.lag(top).over(in_order), F.last(top).over(in_order.rowsBetween(0, Window.unboundedFollowing))).alias("_edge"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.col("_text").substr(F.lit(1), (F.col("n_chars") - third).cast("int")),
-                      F.col("_head").substr(F.lit(1), third))
-    both = rows.join(heads, "_key").withColumn("_edited", edited).withColumn(
-        "edited_sha256", F.sha2(F.col("_edited").cast("binary"), 256))
-    both = fingerprinted(fingerprinted(both, "_text", "fingerprint"), "_edited", "edited_fingerprint")
-    both = stored(both.drop("_text", "_edited", "_head"), "fingerprints")
-    nexts = both.groupBy(F.col("_key").alias("_next")).agg(F.max("fingerprint").alias("_next_print"))
-    return both.join(nexts, "_next").select(
-        key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                      F.col("_next._text").substr(F.lit(1), third))
+    both = (
+        placed.withColumn("_before", before).join(edges, "_range")
+        .select("_key", "_text", "fingerprint", F.length("_text").cast("long").alias("n_chars"),
+                F.coalesce("_before", "_edge").alias("_next"))
+        .select("_key", "n_chars", "fingerprint", F.col("_next.fingerprint").alias("_next_print"), edited.alias("_edited"))
+        .withColumn("edited_sha256", F.sha2(F.col("_edited").cast("binary"), 256)))
+    both = stored(fingerprinted(both, "_edited", "edited_fingerprint").drop("_edited"), "fingerprints")
+    return both.select(
+        F.col("_key").alias(key), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("_next_print")).alias("near_next"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.cutting_stock import cut
 from vitrine.llm.storage import numbered
-from vitrine.llm.word_pieces import chunk_ids
+from vitrine.llm.word_pieces import text_ids
 
 SEQUENCE = 2048
 # Lengths are planned in units of this many tokens; a piece wastes less than one unit.
@@ -29,7 +29,7 @@ def _pieces(docs: DataFrame, text: str, vocabulary: str, end_id: int, length: in
 
     @F.pandas_udf(kind)
     def tokenised(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, end, step = chunk_ids(vocabulary), end_id.to_bytes(4, "little"), 4 * length
+        known, end, step = text_ids(vocabulary), end_id.to_bytes(4, "little"), 4 * length
         for texts in batches:
             rows = []
             for body in texts:

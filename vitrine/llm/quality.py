@@ -4,9 +4,10 @@ Five measures describe a text: symbols per word, mean word length, the share of
 words in repeated three-word windows and the share of repeated lines. Their
 usual range depends on language and source, so the limits are fences around the
 quartiles of each (language, source), taken from mergeable quantile sketches.
-A source with few texts uses the merged sketches of its language. A language is
-judged by its own texts alone, however few: what is usual in one says nothing
-about another. The fewer texts there are, the farther out the fences stand.
+They lean towards the quartiles of the language, the more so the fewer texts a
+source has, at every size by one formula. A language is judged by its own texts
+alone: what is usual in one says nothing about another. The fewer texts there
+are, the farther out the fences stand.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ FENCE = 3.0
 # Twice the standard error of such a fence for normally distributed values, in quartile ranges; it
 # shrinks with the root of the number of texts.
 FENCE_ERROR = 8.4
-# Texts that a source needs for limits apart from its language's.
-MIN_SOURCE = 100
+# The language's quartiles weigh as much as so many texts of the source's own.
+LANGUAGE_WEIGHT = 5
 
 
 def _count(array: Column) -> Column:
@@ -86,18 +87,15 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _limits(sketches: DataFrame) -> DataFrame:
-    """Fences from each row's sketches over ``n`` texts, as an array of (low, high) in the order of the measures."""
-    fences, reach = [], FENCE + FENCE_ERROR / F.sqrt("n")
-    for name, least in MIN_SPREAD.items():
-        q = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75)))
-        spread = reach * F.greatest(q[1] - q[0], F.lit(least))
-        fences.append(F.struct((q[0] - spread).alias("low"), (q[1] + spread).alias("high")))
-    return sketches.withColumn("limits", F.array(*fences)).drop(*MIN_SPREAD)
+def _quartiles(name: str) -> Column:
+    return F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75)))
 
 
 def thresholds(measured_docs: DataFrame, language: str, source: str) -> DataFrame:
-    """Limits for every (language, source), null included, learnt from the texts that pass the fixed rules."""
+    """Limits for every (language, source), null included, learnt from the texts that pass the fixed rules.
+
+    ``_limits`` is an array of (low, high) in the order of the measures.
+    """
     keys = [F.col(language).alias("_language"), F.col(source).alias("_source")]
     normal = measured_docs.where(~base_failed())
     per_source = stored(
@@ -105,14 +103,17 @@ def thresholds(measured_docs: DataFrame, language: str, source: str) -> DataFram
             F.count(F.lit(1)).alias("n"),
             *[F.kll_sketch_agg_double(c.cast("double")).alias(name) for name, c in _measures().items()]),
         "sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MIN_SPREAD]]
-    per_language = _limits(per_source.groupBy("_language").agg(*merged)).select(
-        F.col("_language").alias("_l"), F.col("limits").alias("limits_l"))
-    return (
-        _limits(per_source).join(per_language, F.col("_language").eqNullSafe(F.col("_l")))
-        .select("_language", "_source", F.when(F.col("n") >= MIN_SOURCE, F.col("limits"))
-                .otherwise(F.col("limits_l")).alias("_limits"))
-    )
+    per_language = per_source.groupBy("_language").agg(
+        *[F.kll_merge_agg_double(name).alias(name) for name in MIN_SPREAD]).select(
+        F.col("_language").alias("_l"), *[_quartiles(name).alias(f"_{name}") for name in MIN_SPREAD])
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    fences, reach = [], FENCE + FENCE_ERROR / F.sqrt("n")
+    for name, least in MIN_SPREAD.items():
+        low, high = (own * _quartiles(name)[k] + (1 - own) * F.col(f"_{name}")[k] for k in (0, 1))
+        spread = reach * F.greatest(high - low, F.lit(least))
+        fences.append(F.struct((low - spread).alias("low"), (high + spread).alias("high")))
+    return per_source.join(per_language, F.col("_language").eqNullSafe(F.col("_l"))).select(
+        "_language", "_source", F.array(*fences).alias("_limits"))
 
 
 def base_failed() -> Column:
@@ -121,26 +122,47 @@ def base_failed() -> Column:
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words")))
 
 
-def judged(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
-           keep_text: bool = True) -> DataFrame:
-    """Every row of ``docs`` with its counts, ``base_failed`` and ``kept``.
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-    ``kept`` is false for texts that fail the fixed rules or leave the fences of
-    their language and source. Null languages and sources are groups like others.
-    The counts are computed once and stored; leave the text out of that table
-    with ``keep_text=False`` when only the verdicts are wanted.
-    """
-    rows = measured(docs, text)
-    rows = stored(rows if keep_text else rows.drop(text), "measured")
+
+def _verdicts(docs: DataFrame, text: str, language: str, source: str, keep_text: bool) -> DataFrame:
+    """The caller's columns in the struct ``doc``, beside the counts, ``base_failed`` and ``kept``."""
+    held = [c for c in docs.columns if keep_text or c != text]
+    rows = measured(docs.select(
+        F.struct(*held).alias("doc"), F.col(text).alias("text"), F.col(language).alias("language"),
+        F.col(source).alias("source"))).drop("text")
+    rows = stored(rows, "measured")
     inside = F.lit(True)
     for i, value in enumerate(_measures().values()):
         fence = F.col("_limits")[i]
         inside = inside & value.between(fence["low"], fence["high"])
-    limits = thresholds(rows, language, source)
+    # Stored, the limits show their size: Spark then sends them to the texts instead of the texts to them.
+    limits = stored(thresholds(rows, "language", "source"), "limits")
     return (
-        rows.join(limits, F.col(language).eqNullSafe(F.col("_language")) & F.col(source).eqNullSafe(F.col("_source")),
+        rows.join(limits, F.col("language").eqNullSafe(F.col("_language")) & F.col("source").eqNullSafe(F.col("_source")),
                   "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-        .drop("_language", "_source", "_limits")
+        .select("doc", *COUNTS, "base_failed", "kept")
     )
+
+
+def judged(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
+           keep_text: bool = True) -> DataFrame:
+    """Every row of ``docs`` with its counts, ``base_failed`` and ``kept``.
+
+    ``kept`` is false for texts that fail the fixed rules or leave the fences of
+    their language and source. Null languages and sources are groups like others.
+    The counts are computed once and stored; leave the text out of that table
+    with ``keep_text=False`` when only the verdicts are wanted. Columns of ``docs`` named like the
+    added ones are replaced; ``good_texts`` leaves all columns as they are.
+    """
+    found = _verdicts(docs, text, language, source, keep_text)
+    added = {*COUNTS, "base_failed", "kept"}
+    return found.select(*[F.col("doc")[f.name].alias(f.name) for f in found.schema["doc"].dataType
+                          if f.name.lower() not in added], *COUNTS, "base_failed", "kept")
+
+
+def good_texts(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` whose texts are kept, with their columns as they are."""
+    return _verdicts(docs, text, language, source, keep_text=True).where("kept").select("doc.*")

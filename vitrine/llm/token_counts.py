@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode's white space. Python's \s has four control characters more.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# Runs of white space that the split pattern's search would be too deep for.
+LONG_BLANK = re.compile(f"[{SPACE}]{{5000,}}")
 PIECE_CHARS = 50_000
 BATCH_CHARS = 1_000_000
 # One space between visible ASCII characters: a token may start with it, but none reaches across it.
@@ -44,6 +48,29 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def whole(vocabulary: str):
+    """Like ``encoder``, but for texts that the split pattern takes as one match."""
+    import tiktoken
+
+    ranks = encoder(vocabulary)._mergeable_ranks
+    return tiktoken.Encoding(f"{vocabulary} whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+
+def n_tokens(text: str, vocabulary: str) -> int:
+    """Tokens of a text, with its special strings counted as one each."""
+    known, count, start = encoder(vocabulary), 0, 0
+    for run in LONG_BLANK.finditer(text):
+        # A run is one match, but for its last character where text other than a special string follows.
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(known.special_tokens_set), end):
+            end -= 1
+        count += len(known.encode(text[start:run.start()], allowed_special="all"))
+        count += len(whole(vocabulary).encode_ordinary(text[run.start():end]))
+        start = end
+    return count + len(known.encode(text[start:], allowed_special="all"))
+
+
 def pieces(text: str, most: int = PIECE_CHARS) -> Iterator[str]:
     """Cut a long text at safe places, each at least ``most`` characters after the last one."""
     start = 0
@@ -75,12 +102,11 @@ def token_count(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf(T.LongType())
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(vocabulary).encode
         for texts in batches:
             lengths = [0] * len(texts)
             for run in balanced(texts):
                 for i, piece in run:
-                    lengths[i] += len(encode(piece, allowed_special="all"))
+                    lengths[i] += n_tokens(piece, vocabulary)
             yield pd.Series(lengths, dtype="int64")
 
     return count(text)

@@ -1,8 +1,9 @@
 """Token ids of whole texts for a lower-casing BPE vocabulary with word ends, as packed bytes.
 
-White space separates tokens in such a vocabulary, so a text's ids are those of
-its blank-free chunks in a row. Chunks recur; each worker remembers the ids of
-those it has met, up to a fixed number.
+White space separates tokens in such a vocabulary, and so do the borders between
+letters, digits and other signs. A text of plain characters is cut into these
+words and merged by the vocabulary's ranks in one call. Any other text goes
+through the vocabulary's own library, which is several times as slow.
 """
 
 from __future__ import annotations
@@ -14,44 +15,43 @@ import numpy as np
 
 from vitrine.llm.token_counts import byte_letters
 
-REMEMBERED = 600_000
-# Chunks of visible ASCII and precomposed Latin letters, where lower-casing and normalisation act letter by letter.
+# Visible ASCII and precomposed Latin letters, where lower-casing and normalisation act letter by letter.
 LATIN = "A-Za-zÀ-ÖØ-öø-įĴ-ž"
-PLAIN = re.compile(f"[!-~{LATIN}]+")
-WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^0-9{LATIN}]+")
+OTHER = re.compile(f"[^!-~{LATIN}\\t-\\r ]|<\\|")
+WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^0-9{LATIN}\\t-\\r ]+")
+WORD_END = "</w>"
 
 
-class ChunkIds(dict):
-    """UTF-8 chunk without white space -> its ids as little-endian unsigned 32-bit integers."""
+class TextIds:
+    """Encodes texts by one vocabulary file."""
 
     def __init__(self, vocabulary: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.model = self.tokenizer.model
-        letters = {b: c for c, b in byte_letters().items()}
-        self.spelling = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(0x80, 0x180)}
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
-        if text.isascii() and text.isalpha():
-            ids = [t.id for t in self.model.tokenize(text.lower())]
-        elif PLAIN.fullmatch(text) and "<|" not in text:
-            ids = [t.id for word in WORDS.findall(text.lower())
-                   for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+        known = self.tokenizer.get_vocab(with_added_tokens=False)
+        # Ids follow the order of merges, so they are ranks. A word's end is written as a space, which no word
+        # holds; on its own it is no token and gets a number beyond all ids.
+        letters = byte_letters()
+        ranks = {b" ": len(self.tokenizer.get_vocab())}
+        for token, i in known.items():
+            body = token.removesuffix(WORD_END)
+            if all(c in letters for c in body):
+                ranks[bytes(letters[c] for c in body) + b" " * token.endswith(WORD_END)] = i
+        self.merged = tiktoken.Encoding(vocabulary, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def of(self, text: str | None) -> bytes:
-        """Ids of a whole text; none for null."""
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        """Ids of a whole text as little-endian unsigned 32-bit integers; none for null."""
+        text = text or ""
+        if OTHER.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.merged(" ".join([*WORDS.findall(text.lower()), ""]))
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(vocabulary: str) -> ChunkIds:
-    """One memory per worker and vocabulary file."""
-    return ChunkIds(vocabulary)
+def text_ids(vocabulary: str) -> TextIds:
+    """One encoder per worker and vocabulary file."""
+    return TextIds(vocabulary)
