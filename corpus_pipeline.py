@@ -17,7 +17,7 @@ from vitrine.llm.storage import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judged(docs).where("kept").select(*docs.columns)
+    return quality.good_texts(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
