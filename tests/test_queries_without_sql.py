@@ -31,13 +31,13 @@ def _exact_prices(spark, source):
 def _rank_ok(value, sorted_vals, q, tol=0.01):
     """The value is in the group, at a rank within tol * n of q (n - 1).
 
-    Below 100 values that window can hold no whole rank at all, so there the
-    allowance is one rank (the neighbouring order statistics).
+    Only where no whole rank lies that near, it may have either whole rank next to it.
     """
     n = len(sorted_vals)
     target = q * (n - 1)
     ranks = [i for i, v in enumerate(sorted_vals) if v == value]
-    return bool(ranks) and min(abs(r - target) for r in ranks) <= max(tol * n, 1.0)
+    near = [i for i in range(n) if abs(i - target) <= tol * n] or [int(target), min(int(target) + 1, n - 1)]
+    return bool(set(ranks) & set(near))
 
 
 def test_geolocation_distinct_estimates_within_five_percent(spark, source):

@@ -138,3 +138,24 @@ def test_staging_orders_job_merges_by_order_id(spark, scratch):
     newer = extract(f"{scratch}/e2", [order("b", "2018-01-09 00:00:00")])
     merged = dict(rows(jobs.staging_orders(spark, newer, warehouse=wh).select("order_id", "order_delivered_customer_date")))
     assert len(merged) == 2 and str(merged["b"]) == "2018-01-09 00:00:00" and str(merged["a"]) == "2018-01-05 00:00:00"
+
+
+def test_files_without_rows_count_as_loaded(spark, scratch):
+    folder, target, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
+    write(f"{folder}/a.csv", HEADER + '\n"a","A"\n')
+    write(f"{folder}/header.csv", HEADER + "\n")
+    incremental_load(spark, folder, "category_translation", target, ckpt)
+    report = loaded_files_report(spark, {"category_translation": target}, {"category_translation": ckpt})
+    assert rows(report) == [("category_translation", 2, 1)]
+
+
+def test_large_single_line_extracts_are_split(spark, scratch):
+    path = write(f"{scratch}/cat.csv", HEADER + "\n" + "".join(f'"k{i}","v, {i}"\n' for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        one_line = frozenset({"category_translation"})
+        assert read_extract(spark, path, "category_translation", one_line).rdd.getNumPartitions() > 1
+        layers = Layers(spark, f"{scratch}/wh", listed=False)
+        assert rows(bulk_load(spark, {"category_translation": path}, layers, one_line)) == [("category_translation", 20_000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -15,6 +15,8 @@ Spark split large files across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +42,18 @@ def read_extract(spark: SparkSession, path: str, table: str, single_line: frozen
     return spark.read.schema(raw_schema(table)).options(**csv_options(table, single_line)).csv(path)
 
 
-def bulk_load(spark: SparkSession, files: dict[str, str], layers: Layers) -> DataFrame:
+def bulk_load(spark: SparkSession, files: dict[str, str], layers: Layers,
+              single_line: frozenset[str] = frozenset()) -> DataFrame:
     """Load each table's extract into the raw layer, replacing the table, and report rows loaded.
 
     Parsing happens while writing, so a malformed row fails the load before the
-    table is replaced; the counts are read back from the written tables.
+    table is replaced; the counts are read back from the written tables. Files of the ``single_line`` tables,
+    whose text is known to hold no line breaks, are split across tasks.
     """
     unknown = set(files) - set(RAW_COLUMNS)
     if unknown:
         raise ValueError(f"unknown raw tables {sorted(unknown)}")
-    written = layers.write_many("raw", {t: read_extract(spark, p, t) for t, p in files.items()})
+    written = layers.write_many("raw", {t: read_extract(spark, p, t, single_line) for t, p in files.items()})
     parts = [df.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(t).alias("table_name"), "rows_loaded")
              for t, df in written.items()]
     out = parts[0]
@@ -74,15 +78,19 @@ def incremental_load(spark: SparkSession, folder: str, table: str, target: str,
     run_until(query, max_batches)
 
 
-def loaded_files_report(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
-    """Per table: distinct files loaded so far and rows in the table."""
+def loaded_files_report(spark: SparkSession, targets: dict[str, str], checkpoints: dict[str, str] | None = None) -> DataFrame:
+    """Per table: distinct files loaded so far and rows in the table.
+
+    With each table's ``checkpoints`` folder the files are those that its loads have recorded there, so a file
+    without rows counts as well; otherwise they are those that rows of the table came from.
+    """
     parts = []
     for table, target in targets.items():
-        df = spark.read.parquet(target)
-        parts.append(df.agg(F.count_distinct("_source_file").alias("files_loaded"),
-                            F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(table).alias("table_name"), "files_loaded", "rows_loaded"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = spark.read.parquet(target).agg(
+            F.count_distinct("_source_file").alias("files_loaded"), F.count(F.lit(1)).alias("rows_loaded"))
+        if checkpoints:
+            taken = spark.read.text(f"{checkpoints[table]}/sources/0").select(
+                F.get_json_object("value", "$.path").alias("path"))
+            rows = rows.drop("files_loaded").crossJoin(taken.agg(F.count_distinct("path").alias("files_loaded")))
+        parts.append(rows.select(F.lit(table).alias("table_name"), "files_loaded", "rows_loaded"))
+    return reduce(DataFrame.unionByName, parts)
