@@ -41,7 +41,8 @@ def _pieces(docs: DataFrame, text: str, vocabulary: str, end_id: int, length: in
     rows = docs.withColumn("_t", tokenised(F.col(text))).drop(text)
     kept = [c for c in rows.columns if c != "_t"]
     start = F.col("_i").cast("long") * length
-    pieces = rows.select(*kept, "_t", F.posexplode("_t.crcs").alias("_i", "ids_crc32")).select(
+    # The plain explode would make Spark test the array in a filter of its own, and so encode every text twice.
+    pieces = rows.select(*kept, "_t", F.posexplode_outer("_t.crcs").alias("_i", "ids_crc32")).select(
         *kept, start.alias("start"), F.least(F.lit(length), F.col("_t.doc_tokens") - start).alias("length"),
         "ids_crc32", F.col("_t.doc_tokens").alias("doc_tokens"),
         *([F.get("_t.ids", F.col("_i")).alias("ids")] if with_ids else []))
