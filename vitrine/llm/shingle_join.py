@@ -166,6 +166,11 @@ def similar(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[in
             yield order[a], order[b]
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    """A stored table of keys, marked to go to every executor if it is small enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _families(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (digest, family, size, least) of the distinct sets that may link; sets of two families never do.
 
@@ -174,17 +179,21 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("digest", F.explode("sample").alias("token"))
     seen = tokens.groupBy("token").agg(
         F.min("digest").alias("one"), F.max("digest").alias("other"), F.count(F.lit(1)).alias("n"))
-    own = seen.where("one = other").groupBy(F.col("one").alias("digest")).agg(F.count(F.lit(1)).alias("own"))
+    # Counted once for both uses: which set a shingle belongs to alone, or how common a shared one is.
+    alone = F.col("one") == F.col("other")
+    seen = stored(seen.select(F.when(alone, F.col("one")).alias("digest"), F.when(~alone, F.col("token")).alias("token"),
+                              F.when(~alone, F.col("n")).alias("n")), "seen")
+    own = seen.where("digest IS NOT NULL").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
     open_sets = stored(
         sets.groupBy("digest").agg(F.first("size").alias("size"), F.first("first").alias("first"), F.min("key").alias("least"))
         .join(own, "digest", "left").fillna(0, ["own"])
         # All its own shingles lie outside any overlap, which leaves room for fewer than ``first`` of them.
         .where("own < first"), "open")
-    held = sets.join(open_sets.select("digest", "own"), "digest").dropDuplicates(["digest"])
+    held = sets.join(_sent(open_sets.select("digest", "own")), "digest").dropDuplicates(["digest"])
     held = stored(held.select("digest", F.col("first") - F.col("own"), "sample", "rest").toDF("digest", "most", "sample", "rest"),
                   "held")
     shared = held.select("digest", "most", F.explode("sample").alias("token")).join(
-        seen.where("one < other").select("token", "n"), "token")
+        seen.where("token IS NOT NULL").select("token", "n"), "token")
     rarest = shared.groupBy("digest", "most").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("found"))
     keys = rarest.select("digest", F.explode(F.slice("found", F.lit(1), F.col("most").cast("int"))["token"]).alias("token"))
     keys = stored(keys.unionByName(held.select("digest", F.explode("rest").alias("token"))), "keys")
@@ -232,7 +241,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
 
     # One text of each set is read again for all its shingles; only few sets get here.
     keys = stored(families.select(F.col("least").alias("key")).distinct(), "keys")
-    found = docs.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "key", "left_semi")
+    found = docs.join(_sent(keys), "key", "left_semi")
     texts = stored(found.select(whole("text").alias("set")), "texts").select("set.*")
     dealt = trees.join(texts, "digest").select("family", "i", "j", "digest", "tokens")
     return dealt.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(searched, "a bigint, b bigint")
