@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -81,6 +82,31 @@ def test_names_that_only_contain_a_furniture_word(element):
         "Notice", "Fourth, part."]
 
 
+@pytest.mark.parametrize("element", ["main", "article", "div"])
+@pytest.mark.parametrize("furniture", [
+    "<section id='comments'><h2>Comments</h2><p>Nice, text.</p></section>",
+    "<section class='comments-area'><p>Nice, text.</p></section>", "<article class='comment'><p>Nice, text.</p></article>",
+    "<div class='cookie-banner'><p>We use, cookies.</p></div>", "<div class='ad-slot'>Buy, now</div>",
+    "<div class='newsletter-signup'>Sign up</div>"])
+def test_comments_notices_and_adverts_inside_the_article(element, furniture):
+    page = f"<body><{element}><h1>Title</h1><p>First, part.</p>{furniture}<p>Second, part.</p></{element}></body>"
+    assert main_text.extracted(page) == "Title\nFirst, part.\nSecond, part."
+
+
+def test_titles_and_articles_side_by_side():
+    page = ("<main><h1>Title</h1><ul><li><a href=/>Home</a></ul><article class='comments-open'><p>First, part.</p></article>"
+            "<article><h2>Then</h2><p>Second, part.</p></article><article><a href=/x>More, here</a></article></main>")
+    for html in (page, page.replace("main>", "div>")):
+        assert main_text.extracted(html) == "Title\nFirst, part.\nThen\nSecond, part."
+
+
+def test_pages_with_very_many_unclosed_tags():
+    start = time.perf_counter()
+    for page in ("<b>" * 100_000 + "</i>" * 100_000 + "end", "<i><div>" + "<b>" * 50_000 + "</i><div>x</div>" * 50_000 + "end"):
+        assert main_text.extracted(page).endswith("end")
+    assert time.perf_counter() - start < 30
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs, empty):
     import tiktoken
 
@@ -155,6 +181,27 @@ def test_patterns_and_masks(spark):
     assert personal_data.masked(docs.limit(0)).count() == 0
 
 
+def test_running_text_and_book_numbers_are_no_personal_data(monkeypatch):
+    # Made-up texts; the stand-in tagger takes everything for the kind asked for.
+    for text, kind, finds in (
+            ("look at example.com", 0, 0), ("sold at shop.example.com", 0, 0), ("anna at example.com", 0, 1),
+            ("978-3-16-148410-0", 3, 0), ("978-3-16-148410-1", 3, 1), ("555-010-0199", 3, 1)):
+        monkeypatch.setattr(sequence_tagger, "decoded", lambda weights, codes: np.where(codes == 0, 0, 2 * kind + 2))
+        assert len(personal_data.tagged_spans([text], {})[0]) == finds, text
+    assert personal_data._ordinary(3, "0-306-40615-2", "see ISBN-10: ")
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    names = ["doc_id", "text", "_row", "_part", "_pos", "_from", "_i", "_size", "_t", "_found", "found", "c0", "_rank"]
+    # A made-up address.
+    rows = [(i, "some words, a@example.com", *(f"{n}{i}" for n in names[2:])) for i in range(4)]
+    docs = spark.createDataFrame(rows, names)
+    for result in (packing.packed(docs, path), sharding.sharded(docs, "doc_id", 3), personal_data.masked(docs)):
+        assert sorted(map(tuple, result.select("doc_id", *names[2:]).collect())) == [(r[0], *r[2:]) for r in rows]
+    assert personal_data.masked(docs).columns == names
+
+
 def test_every_rewritten_form_gets_a_window():
     # Made-up personal data.
     values = ["anna@example.com", "first.last@mail.example-site.org", "10.0.0.3", "4111 1111 1111 1111", "+1 (555) 555-0199"]

@@ -23,8 +23,8 @@ SEQUENCE = 2048
 UNIT = 8
 
 
-def _pieces(docs: DataFrame, text: str, vocabulary: str, end_id: int, length: int, with_ids: bool) -> DataFrame:
-    """One row per piece: the document's other columns, start, length and checksum, and the ids if wanted."""
+def _pieces(docs: DataFrame, vocabulary: str, end_id: int, length: int, with_ids: bool) -> DataFrame:
+    """One row per piece of ``text``: the document's other columns, start, length and checksum, and the ids if wanted."""
     kind = "struct<doc_tokens:bigint,crcs:array<bigint>,ids:array<binary>>"
 
     @F.pandas_udf(kind)
@@ -38,7 +38,7 @@ def _pieces(docs: DataFrame, text: str, vocabulary: str, end_id: int, length: in
                 rows.append((len(ids) // 4, [zlib.crc32(c) for c in cuts], cuts if with_ids else None))
             yield pd.DataFrame(rows, columns=["doc_tokens", "crcs", "ids"])
 
-    rows = docs.withColumn("_t", tokenised(F.col(text))).drop(text)
+    rows = docs.withColumn("_t", tokenised("text")).drop("text")
     kept = [c for c in rows.columns if c != "_t"]
     start = F.col("_i").cast("long") * length
     # The plain explode would make Spark test the array in a filter of its own, and so encode every text twice.
@@ -72,9 +72,11 @@ def packed(docs: DataFrame, vocabulary: str, end_id: int = 1, text: str = "text"
     """
     unit = max(1, min(UNIT, length))
     capacity = length // unit
-    added = {"start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"}
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in added])
-    pieces = _pieces(docs, text, vocabulary, end_id, capacity * unit, with_ids)
+    added = ["start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []), "sequence_id", "offset"]
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in added and c != text])
+    # Under names of their own, the given columns can't clash with those that follow.
+    plain = {c: "text" if c == text else f"c{i}" for i, c in enumerate(docs.columns)}
+    pieces = _pieces(docs.toDF(*plain.values()), vocabulary, end_id, capacity * unit, with_ids)
     ranked = numbered(pieces.withColumn("_size", F.ceil(F.col("length") / unit).cast("int")), "_size", "_rank")
     histogram = {r["_size"]: r["n"] for r in ranked.groupBy("_size").agg(F.count(F.lit(1)).alias("n")).collect()}
     places = docs.sparkSession.createDataFrame(
@@ -90,5 +92,5 @@ def packed(docs: DataFrame, vocabulary: str, end_id: int = 1, text: str = "text"
     return (
         placed.withColumn("sequence_id", (F.col("_first") + F.floor(nth / F.col("_each"))).cast("long"))
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long"))
-        .drop("_size", "_rank", "_of", "_from", "_to", "_each", "_first")
+        .select(*[F.col(p).alias(c) for c, p in plain.items() if c != text], *added)
     )

@@ -46,6 +46,13 @@ SPELLED = re.compile(
     rf"(?<![a-z0-9._%+-])(?:[a-z0-9._%+-]++{_DOT})*[a-z0-9._%+-]++(?:\s*(?:@|[\[(]at[\])])\s*|\s+at\s+)"
     rf"[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)+", re.I | re.A)
 
+# Words that stand before "at" and a host in running text, where they are no one's name.
+BEFORE_AT = frozenset(
+    "and are arrive available be book bought buy find found free here hosted is it join live located look looked looking"
+    " more now online order out page published read register see seen shop sign site sold start store them there this up"
+    " us visit was watch website work works".split())
+BOOK_NUMBER = re.compile(r"\bISBN(?:-1[03])?[^\w\n]*[0-9 -]*\Z", re.I)
+
 # Windows of this many characters, each half over the one before.
 WINDOW = 80
 REACH = 40
@@ -75,6 +82,17 @@ def _valid(kind: int, text: str) -> bool:
     return bool(re.search(r"[^@]@[^@]|\bat\b", text, re.I)) and bool(re.search(r"\.|\bdot\b", text, re.I))
 
 
+def _ordinary(kind: int, value: str, before: str) -> bool:
+    """Whether a find is running text, such as "look at example.com", or a book's number."""
+    if kind == 0:
+        word = re.match(r"\s*([a-z]+)\s+at\s", value, re.I)
+        return word is not None and word[1].lower() in BEFORE_AT
+    digits = [int(c) for c in value if c in "0123456789"]
+    book = len(digits) == 13 and digits[:2] == [9, 7] and digits[2] > 7 and (
+        sum(digits[::2]) + 3 * sum(digits[1::2])) % 10 == 0
+    return kind == 3 and (book or BOOK_NUMBER.search(before) is not None)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by start and kind. Matches that fail their check are dropped, not retried."""
     found, end = [], 0
@@ -253,7 +271,7 @@ def tagged_spans(texts: list[str], weights: Weights) -> list[list[Span]]:
                         here, there = _fitted(texts[i], here, there)
                     value = texts[i][here:there]
                     left, right = len(value) - len(value.lstrip()), len(value) - len(value.rstrip())
-                    if _valid(kind, value):
+                    if _valid(kind, value) and not _ordinary(kind, value, texts[i][max(0, here - 30):here]):
                         found[i].append((room, (here + left, kind, there - right)))
                     at = end
         width *= 2
@@ -310,17 +328,20 @@ def found_spans(text: Column, weights: Weights | None) -> Column:
 
 def masked(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
     """All rows with each span in ``text`` replaced by its kind, such as [EMAIL]; a ``length`` column follows suit."""
-    weights = train(docs, text)
-
-    spans = F.col("_found.spans")
+    weights, columns = train(docs, text), docs.columns
+    # Under names of their own, the other columns can't clash with what is found.
+    own = {text: "text", length: "length"}
+    docs = docs.toDF(*[own.get(c, f"c{i}") for i, c in enumerate(columns)])
+    text, length = "text", "length"
+    spans = F.col("found.spans")
     # Text between one span's end and the next one's start, after the name of the first.
     parts = F.transform(spans, lambda s, i: F.concat(
         F.lit("["), F.upper(s["kind"]), F.lit("]"),
         F.substring(F.col(text), s["end"] + 1, F.coalesce(F.get(spans, i + 1)["start"], F.length(text)) - s["end"])))
     clean = F.concat(F.substring(F.col(text), F.lit(1), F.get(spans, F.lit(0))["start"]), F.array_join(parts, ""))
-    out = docs.withColumn("_found", found_spans(F.col(text), weights)).withColumn(
-        text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).drop("_found")
+    out = docs.withColumn("found", found_spans(F.col(text), weights)).withColumn(
+        text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).drop("found")
     if length in docs.columns:
         kind = docs.schema[length].dataType
         out = out.withColumn(length, F.when(F.col(length).isNotNull(), F.length(text)).cast(kind))
-    return out
+    return out.toDF(*columns)

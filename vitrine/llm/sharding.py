@@ -39,6 +39,7 @@ def jump_shard(key: Column, shards: int) -> Column:
 def sharded(df: DataFrame, key: str, shards: int, shard: str = "shard", slot: str = "slot") -> DataFrame:
     """Every row of ``df`` with its shard and its place in it, gap-free from 0.
 
-    Rows with equal keys, null included, share a shard; repeated rows take places of their own.
+    Rows with equal keys, null included, share a shard; repeated rows take places of their own. Columns named like
+    the two added ones are replaced.
     """
     return numbered(df.withColumn(shard, jump_shard(F.col(key), shards)), shard, slot)

@@ -35,10 +35,14 @@ def numbered(df: DataFrame, group: str, out: str) -> DataFrame:
 
     A group may hold most of the rows: its numbers are dealt per input partition,
     from an offset that comes of the partitions' counts, so no task ever holds a
-    whole group. ``group`` must not be null. Equal rows get different numbers.
+    whole group. ``group`` must not be null. Equal rows get different numbers. A column named ``out`` is replaced.
     """
+    df = df.drop(out)
+    columns = df.columns
+    # Under names of their own, the given columns can't clash with those that follow.
+    plain, group = [f"c{i}" for i in range(len(columns))], f"c{columns.index(group)}"
     placed = stored(
-        df.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()), "numbered"
+        df.toDF(*plain).withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()), "numbered"
     )
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -49,6 +53,5 @@ def numbered(df: DataFrame, group: str, out: str) -> DataFrame:
     return (
         placed.withColumn("_row", F.row_number().over(within) - 1)
         .join(offsets, [group, "_part"])
-        .withColumn(out, (F.col("_offset") + F.col("_row")).cast("long"))
-        .drop("_part", "_pos", "_offset", "_row")
+        .select(*plain, (F.col("_offset") + F.col("_row")).cast("long")).toDF(*columns, out)
     )
