@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.reshape import long_rows
-from vitrine.plans import (baskets, business, customers, marts, operations, price_models, pricing, profiling,
-                           review_terms, staging, statistics, validation)
+from vitrine.plans import (baskets, business, competition, customers, marts, operations, price_models, pricing, profiling,
+                           review_terms, settlement, staging, statistics, validation)
 from vitrine.refresh import refresh
 from vitrine.sources.layers import Layers, count_rows, work_root
 from vitrine.sources.raw import RAW_COLUMNS, RawTables, read_raw
@@ -445,6 +445,21 @@ def category_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     return price_models.category_price_elasticity(t.orders, t.order_items, t.products)
 
 
+def category_price_index(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return price_models.category_price_index(t.orders, t.order_items, t.products)
+
+
+def nearest_competitor_prices(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return competition.nearest_competitor_prices(t.order_items, t.products, t.sellers, t.geolocation)
+
+
+def order_settlement(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return settlement.order_settlement(t.orders, t.order_items, t.order_payments)
+
+
 def review_terms_by_score(spark: SparkSession, source: str) -> DataFrame:
     return review_terms.review_terms_by_score(_t(spark, source).order_reviews)
 
