@@ -11,6 +11,7 @@ from math import log10
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
@@ -134,6 +135,19 @@ def test_token_counts_equal_the_library(docs):
     assert sum(len(encode(p)) for p in pieces) == len(encode(long))
 
 
+def plain_simhash(text):
+    words = re.findall("[^ \t-\r]+", "".join(c.lower() if c.isascii() else c for c in text))
+    shingles = [" ".join(words[k:k + 3]) for k in range(max(len(words) - 2, min(len(words), 1)))]
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_near_fingerprints_agree_on_a_pair_of_blocks():
+    masks = [m & (1 << 64) - 1 for m in near_duplicates._shared_masks()]
+    assert len(masks) == 6 and all(m.bit_count() == 32 for m in masks)
+    assert all(any(not m & (1 << a | 1 << b) for m in masks) for a in range(64) for b in range(64))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(5)
     base = [" ".join(rng.choices(WORDS, k=200)) for _ in range(30)]
@@ -141,6 +155,7 @@ def test_near_duplicates_equal_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = by_id(near_duplicates.grouped_by_fingerprint(docs), "fingerprint", "component_id")
     prints = {i: f & (1 << 64) - 1 for i, (f, _) in got.items()}
+    assert prints == {i: plain_simhash(t or "") for i, t in enumerate(texts)}
     root = {i: i for i in prints}
     for _ in prints:
         for i in prints:

@@ -1,11 +1,12 @@
 """Scores of whole texts by a hidden Markov language model learnt from a corpus.
 
-Every word's count is taken over all training texts. The most frequent words are
-symbols of their own and the others share classes, so the latent states are
-trained over a bounded alphabet: tasks compute expected counts for their texts,
-Spark adds them up. A word of a class is weighed by its own count within it,
-which makes the score an exact probability over all words. Counts of frequent
-words travel with the tasks; rarer ones are joined.
+Every word's count is taken over all training texts. Words seen often enough to
+learn from are symbols of their own and the others share classes, so the alphabet
+grows with the corpus, up to what 16-bit symbols hold: some 4 MB of probabilities
+a task. Tasks compute expected counts for their texts, Spark adds them up. A word
+of a class is weighed by its own count within it, which makes the score an exact
+probability over all words. Counts of frequent words travel with the tasks; rarer
+ones are joined.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ from vitrine.llm.hidden_markov import Model
 from vitrine.llm.storage import some_of, stored
 
 STATES = 8
-# Words with a symbol of their own, and classes for all others.
-SYMBOLS = 8192
+# Words seen this often have a symbol of their own; classes are for all others.
+SEEN = 5
 CLASSES = 64
 # Words whose counts every task holds.
 FREQUENT = 1 << 16
+MOST_SYMBOLS = FREQUENT - CLASSES
 # The states start from a few rounds over this many texts, then learn from all.
 FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 400, 8, 2
 TOGETHER = 300_000
@@ -49,14 +51,18 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Words:
-    """What tasks know of the corpus's words. ``frequent``: word -> (symbol, log10(count + 1))."""
+    """What tasks know of the corpus's words. ``frequent``: word -> (symbol, log10(count + 1)).
 
+    Symbols from 0 to ``own - 1`` stand for one word each, the next ``CLASSES`` for classes.
+    """
+
+    own: int
     frequent: dict[bytes, tuple[int, float]]
     class_weight: np.ndarray
 
     def symbol(self, word: bytes) -> int:
         found = self.frequent.get(word)
-        return found[0] if found else SYMBOLS + zlib.crc32(word) % CLASSES
+        return found[0] if found else self.own + zlib.crc32(word) % CLASSES
 
 
 def _runs(texts: pd.Series) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -112,14 +118,13 @@ def _alphabet(counts: DataFrame) -> tuple[Words, np.ndarray]:
     for r in counts.groupBy((F.crc32("word") % CLASSES).alias("c")).agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         shared[r["c"]] = r["n"], r["v"]
-    for word, n in top[:SYMBOLS]:
+    own = min(sum(n >= SEEN for _, n in top), MOST_SYMBOLS)
+    for word, n in top[:own]:
         shared[zlib.crc32(word) % CLASSES] -= n, 1
-    frequent = {word: (i if i < SYMBOLS else SYMBOLS + zlib.crc32(word) % CLASSES, log10(n + 1))
+    frequent = {word: (i if i < own else own + zlib.crc32(word) % CLASSES, log10(n + 1))
                 for i, (word, n) in enumerate(top)}
-    own = np.zeros(SYMBOLS)
-    own[:min(len(top), SYMBOLS)] = [n for _, n in top[:SYMBOLS]]
-    shares = np.concatenate([own, shared[:, 0]]) + 0.1
-    return Words(frequent, np.log10(shared.sum(axis=1) + 1)), shares / shares.sum()
+    shares = np.concatenate([[n for _, n in top[:own]], shared[:, 0]]) + 0.1
+    return Words(own, frequent, np.log10(shared.sum(axis=1) + 1)), shares / shares.sum()
 
 
 def _expected(texts: DataFrame, model: Model) -> np.ndarray:
@@ -136,7 +141,7 @@ def _expected(texts: DataFrame, model: Model) -> np.ndarray:
             yield pd.DataFrame({"i": held, "n": total[held]})
 
     sums = texts.mapInPandas(count, "i long, n double").groupBy("i").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(STATES * (1 + STATES + SYMBOLS + CLASSES))
+    counts = np.zeros(STATES * (1 + STATES + len(model.emit)))
     counts[sums["i"].to_numpy()] = sums["n"]
     return counts
 
@@ -178,10 +183,10 @@ def scored(docs: DataFrame, held_out: Column, text: str = "text") -> DataFrame:
                     if held := frequent.get(word):
                         known += times
                         base += times * held[1]
-                        within += times * held[1] if held[0] >= SYMBOLS else 0
+                        within += times * held[1] if held[0] >= words.own else 0
                     else:
                         rare.append({"word": word, "times": times})
-                within -= float(words.class_weight[symbols[symbols >= SYMBOLS] - SYMBOLS].sum())
+                within -= float(words.class_weight[symbols[symbols >= words.own] - words.own].sum())
                 rows.append((len(here), known, base, within, rare, symbols.tobytes()))
             yield pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "rare", "symbols"])
 

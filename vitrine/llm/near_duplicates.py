@@ -1,9 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order hierarchical index.
 
-Fingerprints that differ in at most two bits agree wholly on one of three bands, so each band's values deal them into groups. A group is
-searched by an index: its fingerprints are sorted by Gray rank, which puts
-similar ones side by side, and runs of them share a node that holds the bits
-they have in common. Two nodes whose common bits already differ too much are
+Two differing bits lie in at most two of a fingerprint's four blocks, so near
+fingerprints agree on some pair of blocks, 32 bits in all. The values of each of
+the six pairs deal them into groups, which stay small for billions of different
+fingerprints. A group is searched by an index: its fingerprints are sorted by
+Gray rank, which puts similar ones side by side, and runs of them share a node
+that holds the bits they have in common. Two nodes whose common bits already differ too much are
 dropped with everything below them.
 
 A group too large for one task takes another exact way: fingerprints at two
@@ -14,6 +16,7 @@ that neighbour's value, where at most 65 different fingerprints can come togethe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -101,16 +104,20 @@ def close_pairs(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray,
     yield from search(len(levels) - 1, root, root)
 
 
+def _shared_masks() -> list[int]:
+    """Signed masks of the bits that near fingerprints may share: all but ``MAX_BITS`` of ``MAX_BITS + 2`` blocks."""
+    size = BITS // (MAX_BITS + 2)
+    blocks = [((1 << size) - 1) << (size * i) for i in range(MAX_BITS + 2)]
+    return [int(np.uint64(a | b).astype(np.int64)) for a, b in combinations(blocks, 2)]
+
+
 def _links(fingerprints: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the distinct ``fingerprint`` values within ``MAX_BITS`` bits of each other."""
-    bands = MAX_BITS + 1
-    edges = [round(BITS * i / bands) for i in range(bands + 1)]
-    keys = F.array(*[
-        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("fingerprint", lo).bitwiseAND(
-            (1 << (hi - lo)) - 1).alias("value")) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))])
+    keys = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value"))
+                     for i, mask in enumerate(_shared_masks())])
     dealt = fingerprints.select("fingerprint", F.inline(keys))
-    sizes = dealt.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    grouped = dealt.join(sizes, ["band", "value"])
+    sizes = dealt.groupBy("pair", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    grouped = dealt.join(sizes, ["pair", "value"])
 
     @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
     def searched(groups: pd.Series) -> pd.Series:
@@ -123,7 +130,7 @@ def _links(fingerprints: DataFrame) -> DataFrame:
         return pd.Series(out)
 
     by_index = (
-        grouped.where(F.col("n") <= INDEX_SIZE).groupBy("band", "value")
+        grouped.where(F.col("n") <= INDEX_SIZE).groupBy("pair", "value")
         .agg(F.collect_list("fingerprint").alias("group")).select(F.inline(searched("group")))
     )
     flips = [0, *(1 << i for i in range(BITS - 1)), -(1 << (BITS - 1))]
