@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.plans import business, customers, pricing, profiling, staging, statistics
+from vitrine.plans import business, customers, drift, pricing, profiling, staging, statistics
 from vitrine.sources.raw import RAW_COLUMNS, raw_schema
 
 from .conftest import rows
@@ -208,3 +208,21 @@ def test_haversine_matches_python(spark):
     got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert all(abs(g - brute(*p)) < 1e-6 for g, p in zip(got, pts))
     assert 355 < got[0] < 362 and got[2] == 0.0
+
+
+def test_drift_between_months_with_values(spark):
+    def order(status, month):
+        return {"order_id": "o", "order_status": status, "order_purchase_timestamp": month and f"2018-{month}-15 10:00:00"}
+
+    orders = raw(spark, "orders", [order("delivered", "01"), order("shipped", "01"), order(None, "02"), order("delivered", "03"),
+                                   order("delivered", "03"), order("lost", "04"), order("lost", None)])
+    reviews = raw(spark, "order_reviews", [
+        {"review_id": "r", "order_id": "o", "review_score": score, "review_comment_message": text,
+         "review_creation_date": f"2018-{month}-01 00:00:00"}
+        for month, score, text in [("01", 1, "abc"), ("01", 5, "né!"), ("02", 4, None), ("02", 5, "x")]])
+    got = {(r["column_name"], r["month"].month): (r["total"], r["null_pct"], r["drift"])
+           for r in drift.monthly_data_drift(orders, raw(spark, "order_items", []), reviews).collect()}
+    assert got == {
+        ("order_status", 1): (2, 0.0, None), ("order_status", 2): (1, 100.0, None), ("order_status", 3): (2, 0.0, 0.5),
+        ("order_status", 4): (1, 0.0, 1.0), ("review_score", 1): (2, 0.0, None), ("review_score", 2): (2, 0.0, 0.5),
+        ("review_comment_message", 1): (2, 0.0, None), ("review_comment_message", 2): (2, 50.0, 1.0)}

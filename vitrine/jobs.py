@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.reshape import long_rows
-from vitrine.plans import (baskets, business, competition, customers, marts, operations, price_models, pricing, profiling,
-                           review_terms, settlement, staging, statistics, validation)
+from vitrine.plans import (baskets, business, competition, customers, drift, marts, operations, price_models, pricing,
+                           profiling, review_terms, settlement, staging, statistics, validation)
 from vitrine.refresh import refresh
 from vitrine.sources.layers import Layers, count_rows, work_root
 from vitrine.sources.raw import RAW_COLUMNS, RawTables, read_raw
@@ -460,6 +460,11 @@ def order_settlement(spark: SparkSession, source: str) -> DataFrame:
     return settlement.order_settlement(t.orders, t.order_items, t.order_payments)
 
 
+def monthly_data_drift(spark: SparkSession, source: str) -> DataFrame:
+    t = _t(spark, source)
+    return drift.monthly_data_drift(t.orders, t.order_items, t.order_reviews)
+
+
 def review_terms_by_score(spark: SparkSession, source: str) -> DataFrame:
     return review_terms.review_terms_by_score(_t(spark, source).order_reviews)
 

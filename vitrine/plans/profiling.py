@@ -126,14 +126,19 @@ def geolocation_validation(geo: DataFrame) -> DataFrame:
     The invalid counts are NULL (not 0) when nothing qualifies.
     """
     lat, lng = number("geolocation_lat"), number("geolocation_lng")
-    t = geo.select(lat.alias("lat"), lng.alias("lng"), "geolocation_state", "geolocation_city")
-    return t.agg(
-        F.count(F.lit(1)).alias("total"),
+    # Points are counted per state and city first: counting distinct values copies rows, here only a few.
+    places = geo.select(lat.alias("lat"), lng.alias("lng"), "geolocation_state", "geolocation_city").groupBy(
+        "geolocation_state", "geolocation_city").agg(
+        F.count(F.lit(1)).alias("points"),
+        sum_where((F.col("lat") > LAT_MAX) | (F.col("lat") < LAT_MIN)).alias("bad_lat"),
+        sum_where((F.col("lng") > LNG_MAX) | (F.col("lng") < LNG_MIN)).alias("bad_lng"))
+    return places.agg(
+        F.coalesce(F.sum("points"), F.lit(0)).alias("total"),
         F.count_distinct("geolocation_state").alias("total_states"),
         F.count_distinct("geolocation_city").alias("total_cities"),
-        sum_where((F.col("lat") > LAT_MAX) | (F.col("lat") < LAT_MIN)).alias("invalid_lat"),
-        sum_where((F.col("lng") > LNG_MAX) | (F.col("lng") < LNG_MIN)).alias("invalid_lng"),
-        sum_where(~F.col("geolocation_state").isin(STATES)).alias("invalid_states"),
+        F.sum("bad_lat").alias("invalid_lat"),
+        F.sum("bad_lng").alias("invalid_lng"),
+        F.sum(F.when(~F.col("geolocation_state").isin(STATES), F.col("points"))).alias("invalid_states"),
     )
 
 
