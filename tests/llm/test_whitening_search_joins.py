@@ -212,6 +212,26 @@ def test_signature_tree_finds_the_components_of_many_sets():
     assert name == plain_components({i: set(s.tolist()) for i, s in enumerate(sets)})
 
 
+def test_similar_sets_have_an_equal_part_and_chains_of_passages_have_none():
+    rng = np.random.default_rng(7)
+
+    def shingles(n):
+        return rng.integers(0, 2**64, n, np.uint64)
+
+    for size in [*range(1, 60), *rng.integers(60, 3000, 200)]:
+        # As different as linked sets can be, in both directions.
+        union = shingles(int(size))
+        left_out = int(size) * 15 // 100
+        cut = rng.integers(0, left_out + 1)
+        a, b = np.sort(union[cut:]), np.sort(np.concatenate([union[:cut], union[left_out:]]))
+        assert set(shingle_join.equal_parts(a).tolist()) & set(shingle_join.equal_parts(b).tolist())
+    # Each text quotes the one before it, so all are chained, though no two are similar.
+    bodies = [shingles(300) for _ in range(300)]
+    chain = [np.sort(np.concatenate([body, before[:30]])) for before, body in zip(bodies, bodies[1:])]
+    parts = [part for held in chain for part in set(shingle_join.equal_parts(held).tolist())]
+    assert len(parts) - len(set(parts)) < 5
+
+
 def test_join_of_an_empty_table(spark):
     assert shingle_join.joined(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,8 +5,10 @@ Similar sets first meet in families, without losing a link:
 * A shingle that no other set holds lies outside every overlap. A set with more
   such shingles than its allowance can't link. A quarter of all shingles, the
   same ones for every set, is enough to rule out nearly all unrelated texts.
-* Of what is left, two similar sets share one of the first shingles in any common
-  order, so the sets that share one of their rarest join a family.
+* What is left is dealt by hash into more parts than two similar sets can differ
+  in shingles, so that one part at least is equal. The sets that have an equal
+  part join a family. A part holds several shingles, so a passage or a phrase
+  that texts have in common doesn't join them.
 
 Each family is then searched by a signature tree: its nodes hold the OR-combined
 token bitmaps and the range of sizes of the sets below them, and the tree is
@@ -30,7 +32,7 @@ from vitrine.llm.storage import stored
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-# One in so many shingles is looked at when sets are ruled out and families formed.
+# One in so many shingles is looked at when sets are ruled out.
 SAMPLED = 4
 # Shingles in one chunk of a family.
 CHUNK_SHINGLES = 2_000_000
@@ -70,30 +72,55 @@ def digest(held: np.ndarray) -> int | None:
     return int(_mixed(held).sum(dtype=np.uint64).astype(np.int64)) if len(held) else None
 
 
+def _difference(most: int, percent: int) -> int:
+    """In how many shingles two similar sets of at most ``most`` each can differ."""
+    return 2 * most * (100 - percent) // (100 + percent)
+
+
+def equal_parts(held: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of parts of a set. Any two similar sets have one of them in common.
+
+    Sizes fall into classes so wide that similar sets are in the same one or in neighbours. A set is dealt into parts
+    once with its own class and the smaller one, and once with the larger one. A quarter more parts than needed are
+    made, so at least so many more are equal, and those with the fewest shingles, which say the least, are left out.
+    """
+    if not len(held):
+        return held
+    low, above = 1, 2
+    while above <= len(held):
+        low, above = above, max(above + 1, -(-above * 100 // percent))
+    found = []
+    for limit in (above, max(above + 1, -(-above * 100 // percent))):
+        needed = _difference(limit - 1, percent) + 1
+        parts = needed + needed // 4
+        at = (held % np.uint64(parts)).astype(np.intp)
+        sums = np.zeros(parts, np.uint64)
+        np.add.at(sums, at, _mixed(held))
+        counts = np.bincount(at, minlength=parts)
+        names = _mixed(_mixed(sums + np.uint64(limit)) + np.arange(parts, dtype=np.uint64) * _ODD[2])
+        found.append(names[np.lexsort((names, counts))[parts - needed:]])
+    return np.concatenate(found)
+
+
 def _in_short(text: Column, words: int, percent: int) -> Column:
-    """A text's set in short: size, digest, and its first shingles in an order that puts the sampled ones first.
+    """A text's set in short: size, digest, and all its sampled shingles.
 
-    ``sample`` holds all sampled shingles. ``rest`` has as many more as are missing to ``first``, the number of
-    shingles among which two similar sets must share one.
+    ``first`` is one more than the number of shingles that the set may have outside its overlap with a similar one.
     """
 
-    @F.arrow_udf("struct<size:bigint,digest:bigint,first:bigint,sample:array<bigint>,rest:array<bigint>>")
+    @F.arrow_udf("struct<size:bigint,digest:bigint,first:bigint,sample:array<bigint>>")
     def short(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sizes, digests, firsts, samples, rests = [], [], [], [], []
+            sizes, digests, firsts, samples = [], [], [], []
             for text in texts:
                 held = shingle_set(text.as_py(), words)
-                sampled = held % np.uint64(SAMPLED) == 0
-                first = len(held) * (100 - percent) // 100 + 1
                 sizes.append(len(held))
                 digests.append(digest(held))
-                firsts.append(first)
-                samples.append(held[sampled].view(np.int64))
-                rests.append(held[~sampled][:max(0, first - int(sampled.sum()))].view(np.int64))
-            tokens = pa.list_(pa.int64())
+                firsts.append(len(held) * (100 - percent) // 100 + 1)
+                samples.append(held[held % np.uint64(SAMPLED) == 0].view(np.int64))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(firsts, pa.int64()),
-                 pa.array(samples, tokens), pa.array(rests, tokens)], ["size", "digest", "first", "sample", "rest"])
+                 pa.array(samples, pa.list_(pa.int64()))], ["size", "digest", "first", "sample"])
 
     return short(text)
 
@@ -171,39 +198,54 @@ def _sent(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows (digest, family, size, least) of the distinct sets that may link; sets of two families never do.
+def _open(sets: DataFrame) -> DataFrame:
+    """Rows (digest, size, least) of the distinct sets that sampled shingles don't rule out.
 
     ``sets`` has a row for each document with shingles; ``least`` is the smallest key of those with the set.
     """
     tokens = sets.select("digest", F.explode("sample").alias("token"))
-    seen = tokens.groupBy("token").agg(
-        F.min("digest").alias("one"), F.max("digest").alias("other"), F.count(F.lit(1)).alias("n"))
-    # Counted once for both uses: which set a shingle belongs to alone, or how common a shared one is.
-    alone = F.col("one") == F.col("other")
-    seen = stored(seen.select(F.when(alone, F.col("one")).alias("digest"), F.when(~alone, F.col("token")).alias("token"),
-                              F.when(~alone, F.col("n")).alias("n")), "seen")
-    own = seen.where("digest IS NOT NULL").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
-    open_sets = stored(
-        sets.groupBy("digest").agg(F.first("size").alias("size"), F.first("first").alias("first"), F.min("key").alias("least"))
-        .join(own, "digest", "left").fillna(0, ["own"])
+    seen = tokens.groupBy("token").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
+    own = seen.where("digest = other").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
+    return sets.groupBy("digest").agg(
+        F.first("size").alias("size"), F.first("first").alias("first"), F.min("key").alias("least")).join(
+        own, "digest", "left").fillna(0, ["own"]).where(
         # All its own shingles lie outside any overlap, which leaves room for fewer than ``first`` of them.
-        .where("own < first"), "open")
-    held = sets.join(_sent(open_sets.select("digest", "own")), "digest").dropDuplicates(["digest"])
-    held = stored(held.select("digest", F.col("first") - F.col("own"), "sample", "rest").toDF("digest", "most", "sample", "rest"),
-                  "held")
-    shared = held.select("digest", "most", F.explode("sample").alias("token")).join(
-        seen.where("token IS NOT NULL").select("token", "n"), "token")
-    rarest = shared.groupBy("digest", "most").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("found"))
-    keys = rarest.select("digest", F.explode(F.slice("found", F.lit(1), F.col("most").cast("int"))["token"]).alias("token"))
-    keys = stored(keys.unionByName(held.select("digest", F.explode("rest").alias("token"))), "keys")
-    meeting = keys.join(keys.groupBy("token").agg(F.min("digest").alias("b")), "token").where("digest != b")
+        "own < first").select("digest", "size", "least")
+
+
+def _whole(docs: DataFrame, open_sets: DataFrame, words: int) -> DataFrame:
+    """Rows (digest, tokens) with all shingles of the open sets; one text of each is read again for them."""
+
+    @F.arrow_udf("struct<digest:bigint,tokens:array<bigint>>")
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            held = [shingle_set(text.as_py(), words) for text in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array(map(digest, held), pa.int64()), pa.array([h.view(np.int64) for h in held], pa.list_(pa.int64()))],
+                ["digest", "tokens"])
+
+    keys = stored(open_sets.select(F.col("least").alias("key")).distinct(), "keys")
+    found = docs.join(_sent(keys), "key", "left_semi")
+    return found.select(whole("text").alias("set")).select("set.*")
+
+
+def _families(open_sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Rows (digest, family, size) of the open sets that may link; sets of two families never do."""
+
+    @F.arrow_udf("array<bigint>")
+    def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in batches:
+            yield pa.array([equal_parts(np.array(held.values, np.int64).view(np.uint64), percent).view(np.int64)
+                            for held in sets], pa.list_(pa.int64()))
+
+    keys = stored(whole.select("digest", F.explode(parts("tokens")).alias("part")), "parts")
+    meeting = keys.join(keys.groupBy("part").agg(F.min("digest").alias("b"), F.max("digest").alias("other")).where(
+        "b != other").drop("other"), "part").where("digest != b")
     roots = connected(meeting.select(F.col("digest").alias("a"), "b"))
-    return open_sets.join(roots, open_sets["digest"] == roots["node"]).select(
-        "digest", F.col("root").alias("family"), "size", "least")
+    return open_sets.join(roots, open_sets["digest"] == roots["node"]).select("digest", F.col("root").alias("family"), "size")
 
 
-def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(families: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between the digests of similar sets, enough to connect all that are similar."""
     sizes = families.groupBy("family").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).cast("int").alias("chunks"))
     members = families.join(sizes, "family").withColumn("chunk", F.pmod(F.xxhash64("digest"), "chunks").cast("int"))
@@ -213,14 +255,6 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     trees = members.select("digest", "family", "chunk", F.explode(others).alias("other")).select(
         "digest", "family", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"))
 
-    @F.arrow_udf("struct<digest:bigint,tokens:array<bigint>>")
-    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            held = [shingle_set(text.as_py(), words) for text in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array(map(digest, held), pa.int64()), pa.array([h.view(np.int64) for h in held], pa.list_(pa.int64()))],
-                ["digest", "tokens"])
-
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> pa.RecordBatch:
             pairs = [(names[a], names[b]) for a, b in similar(sets, percent)]
@@ -239,11 +273,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
         if len(sets) > 1:
             yield found()
 
-    # One text of each set is read again for all its shingles; only few sets get here.
-    keys = stored(families.select(F.col("least").alias("key")).distinct(), "keys")
-    found = docs.join(_sent(keys), "key", "left_semi")
-    texts = stored(found.select(whole("text").alias("set")), "texts").select("set.*")
-    dealt = trees.join(texts, "digest").select("family", "i", "j", "digest", "tokens")
+    dealt = trees.join(whole, "digest").select("family", "i", "j", "digest", "tokens")
     return dealt.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(searched, "a bigint, b bigint")
 
 
@@ -259,8 +289,10 @@ def joined(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = stored(rows.select("key", _in_short(F.col("text"), words, percent).alias("set")).select("key", "set.*"), "sets")
     filled = sets.where("digest IS NOT NULL")
-    families = stored(_families(filled, percent), "families")
-    roots = connected(stored(_links(rows, families, words, percent), "links"))
+    open_sets = stored(_open(filled), "open")
+    whole = stored(_whole(rows, open_sets, words), "whole")
+    families = stored(_families(open_sets, whole, percent), "families")
+    roots = connected(stored(_links(families, whole, percent), "links"))
     least = filled.groupBy("digest").agg(F.min("key").alias("least"))
     rooted = least.join(roots, least["digest"] == roots["node"], "left").select(
         "digest", "least", F.coalesce("root", "digest").alias("root"))
