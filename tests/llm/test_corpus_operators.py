@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -121,6 +122,14 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs, empty):
     assert empty.select(byte_pairs.encode(F.col("text"), path)).count() == 0
 
 
+def test_a_batch_of_texts_is_encoded_a_few_at_a_time():
+    texts = [None, "", "a b", "x" * 3] * 60
+    known = defaultdict(bytes, {"a": np.int32(5).tobytes(), " b": np.array([6, 7], np.int32).tobytes()})
+    slices = list(byte_pairs.in_slices(pa.array(texts), known))
+    assert max(map(len, slices)) <= byte_pairs.AT_ONCE < len(texts)
+    assert [ids for part in slices for ids in part.to_pylist()] == [[], [], [5, 6, 7], []] * 60
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 

@@ -11,16 +11,18 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.llm.token_counts import LONG_BLANK, SPACE, SPLIT
 
 REMEMBERED = 150_000
+# Texts encoded at once. A batch from Spark holds thousands, whose strings and ids together would fill the memory.
+AT_ONCE = 100
 # Parts that the split pattern never reaches across: visible text with the space before it, or white space.
 PARTS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
@@ -37,11 +39,17 @@ class PartIds(dict):
     def __init__(self, path: str):
         import tiktoken
 
-        ranks = read_ranks(path)
-        self.merged = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        # A part of white space is one match of the split pattern, whose search can't go as deep as a long one needs.
-        self.whole = tiktoken.Encoding(
-            f"{path} whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.path = path
+        self.merged = tiktoken.Encoding(
+            path, pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
+
+    @cached_property
+    def whole(self):
+        """Encodes long white space: one match of the split pattern, whose search can't go as deep as it needs."""
+        import tiktoken
+
+        return tiktoken.Encoding(
+            f"{self.path} whole", pat_str=r"[\s\S]+", mergeable_ranks=read_ranks(self.path), special_tokens={}).encode_ordinary
 
     def __missing__(self, part: str) -> bytes:
         ids = self.whole(part) if LONG_BLANK.fullmatch(part) else self.merged(part)
@@ -57,19 +65,25 @@ def part_ids(path: str) -> PartIds:
     return PartIds(path)
 
 
+def in_slices(texts: pa.Array, known: PartIds) -> Iterator[pa.Array]:
+    """The ids of the texts as lists, in arrays of at most ``AT_ONCE`` texts."""
+    for start in range(0, len(texts), AT_ONCE):
+        found = [b"".join(map(known.__getitem__, PARTS.findall(t or ""))) for t in texts.slice(start, AT_ONCE).to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 def encode(text: Column, path: str) -> Column:
     """Ids of each whole text by the ranks in ``path``, which executors can open.
 
     Special strings are ordinary text. A null or empty text has no ids.
     """
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = part_ids(path)
         for texts in batches:
-            yield pd.Series([
-                np.frombuffer(b"".join(map(known.__getitem__, PARTS.findall(t or ""))), np.int32) for t in texts
-            ], dtype=object)
+            yield from in_slices(texts, known)
 
     return encoded(text)
 
