@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from vitrine.sources import csv_extracts
 from vitrine.sources.csv_extracts import bulk_load, incremental_load, loaded_files_report, read_extract
 from vitrine.sources.layers import Layers
 
@@ -159,3 +160,24 @@ def test_large_single_line_extracts_are_split(spark, scratch):
         assert rows(bulk_load(spark, {"category_translation": path}, layers, one_line)) == [("category_translation", 20_000)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_extracts_with_line_breaks_are_split(spark, scratch, monkeypatch, end):
+    # Made-up extract: commas, quotes and line breaks in quoted fields, stray quotes, NULLs, and one field longer than a split.
+    texts = ['"a, ""b"""', f'"two{end}lines"', '"\n\n"', f'"{end},""x"",{end}"', "", '""', 'a 5" pipe', '"c\rd"', '"x"y"', '"é"']
+    body = "".join(f'"{i}",{texts[i * i % 11 % 10]}{end}' for i in range(20_000))
+    path = write(f"{scratch}/cat.csv", HEADER + end + body + '"long","' + f"line{end}" * 40_000 + f'"{end}{end}"last","z"')
+    whole = read_extract(spark, path, "category_translation")
+    assert whole.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(csv_extracts, "WHOLE_FILE_BYTES", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = read_extract(spark, path, "category_translation")
+        assert split.rdd.getNumPartitions() > 3
+        assert Counter(rows(split)) == Counter(rows(whole)) and split.count() == 20_002
+        short = write(f"{scratch}/short.csv", HEADER + end + body + f'"c"{end}')
+        with pytest.raises(Exception):
+            read_extract(spark, short, "category_translation").write.parquet(f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

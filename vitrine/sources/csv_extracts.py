@@ -7,10 +7,10 @@ empty unquoted field is NULL, while a quoted empty field is the empty string.
 Commas, quotes and line breaks (LF or CRLF) inside quoted fields are kept as
 written. A row with the wrong number of fields fails the load.
 
-Any text field may hold a line break, so files are parsed whole (``multiLine``),
-one task per file; a table delivered as many files still loads in parallel.
-Tables known to be free of line breaks can be listed in ``single_line`` to let
-Spark split large files across tasks.
+Any text field may hold a line break, so small files are parsed whole (``multiLine``),
+one task per file. Files larger than ``WHOLE_FILE_BYTES`` are split across tasks
+after a look at their quotes (see ``large_extracts``). Tables known to be
+free of line breaks can be listed in ``single_line`` to save that look.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.sources.large_extracts import read_large_extract
 from vitrine.sources.layers import Layers
 from vitrine.sources.raw import FREE_TEXT_TABLES, RAW_COLUMNS, raw_schema
 
 # A NULL marker that cannot occur in text, so that only an empty *unquoted* field reads as NULL.
 _NULL_MARK = "\u0000"
+# Larger files are split across tasks.
+WHOLE_FILE_BYTES = 64 << 20
 
 
 def csv_options(table: str, single_line: frozenset[str] = frozenset()) -> dict[str, str]:
@@ -39,7 +42,20 @@ def csv_options(table: str, single_line: frozenset[str] = frozenset()) -> dict[s
 
 def read_extract(spark: SparkSession, path: str, table: str, single_line: frozenset[str] = frozenset()) -> DataFrame:
     """Read the extract file(s) at ``path`` for ``table`` with its all-text schema."""
-    return spark.read.schema(raw_schema(table)).options(**csv_options(table, single_line)).csv(path)
+    schema, options = raw_schema(table), csv_options(table, single_line)
+    small, large = _by_size(spark, path) if options["multiLine"] == "true" else ([], [])
+    if not large:
+        return spark.read.schema(schema).options(**options).csv(path)
+    parts = [read_large_extract(spark, file, schema, options) for file in large]
+    return reduce(DataFrame.unionByName, parts + ([spark.read.schema(schema).options(**options).csv(small)] if small else []))
+
+
+def _by_size(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files at ``path``: those that one task may parse whole, and the larger ones."""
+    found: tuple[list[str], list[str]] = ([], [])
+    for file, length in spark.read.format("binaryFile").load(path).select("path", "length").collect():
+        found[length > WHOLE_FILE_BYTES].append(file)
+    return found
 
 
 def bulk_load(spark: SparkSession, files: dict[str, str], layers: Layers,
