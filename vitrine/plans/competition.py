@@ -2,48 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.rounding import money_avg, round2
+from vitrine.operators.ranking import global_row_number
 from vitrine.plans.common import CATEGORY, SQL_MONEY, sql_money_avg, sql_round2
 from vitrine.plans.operations import EARTH_RADIUS_KM, haversine_km, zip_centroids
 from vitrine.plans.profiling import LAT_MAX, LAT_MIN, LNG_MAX, LNG_MIN
 from vitrine.plans.staging import UNCATEGORIZED, categorized_items
 
 # Cell sizes in degrees, searched one after the other. The last one spans the whole country.
-GRID_DEGREES = (0.05, 0.25, 1.25, 6.25, 64.0)
+GRID_DEGREES = (0.0005, 0.002, 0.01, 0.05, 0.25, 1.25, 6.25, 64.0)
+# The search starts with the largest of the first cells in which a spot meets no more than so many on average.
+CROWD = 4
+FIRST_SIZES = 4
 # Between the country's latitudes, whatever lies nearer than 0.75 cells is in the same cell or in one that touches it.
 SURE_KM_PER_DEGREE = 0.75 * 111.19
+# A distance in hundredths of a kilometre and a seller's number in one long, ordered by distance first.
+SELLERS = 1 << 41
+
+
+def _cell(size: float) -> tuple[Column, Column]:
+    return F.floor(F.col("lat") / size), F.floor(F.col("lng") / size)
+
+
+def _first_size(spots: DataFrame) -> int:
+    """Where in ``GRID_DEGREES`` to start: in crowded places, large cells would pair everyone with everyone."""
+    for k in range(FIRST_SIZES - 1, 0, -1):
+        x, y = _cell(GRID_DEGREES[k])
+        n = F.col("count").cast("double")
+        crowd = spots.groupBy(CATEGORY, x.alias("x"), y.alias("y")).count().agg(F.sum(n * n) / F.sum(n)).first()[0]
+        if crowd is None or crowd <= CROWD:
+            return k
+    return 0
 
 
 def _nearest_elsewhere(spots: DataFrame) -> DataFrame:
     """Each spot with ``near``: distance and least seller of the nearest other spot of its category, or NULL.
 
-    A spot looks at its own grid cell and the eight around it. Those that can't be sure of their nearest one yet
-    go on to larger cells. They are far apart from each other, so few of them share a cell at any size and the
-    pairs looked at grow with the spots, not with their square.
+    ``spots`` are numbered in the order of their least sellers. A spot looks at its own grid cell and the eight
+    around it. Those that can't be sure of their nearest one yet go on to larger cells. They are far apart from
+    each other, so few of them share a cell at any size and the pairs looked at grow with the spots, not with
+    their square. Distance and number make one long, whose least value needs no sorting of the pairs.
     """
-    found, waiting = None, spots
-    for size in GRID_DEGREES:
-        x, y = F.floor(F.col("lat") / size), F.floor(F.col("lng") / size)
+    distance = F.expr(f"near div {SELLERS}") / F.lit(100.0)
+    found, waiting = None, spots.select("number", CATEGORY, "lat", "lng", F.col("second").isNotNull().alias("shared"))
+    for size in GRID_DEGREES[_first_size(spots):]:
+        x, y = _cell(size)
         around = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-        others = spots.select(CATEGORY, F.struct(x.alias("x"), y.alias("y")).alias("cell"), F.col("zip").alias("_zip"),
-                              F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), "least")
+        others = spots.select(CATEGORY, F.struct(x.alias("x"), y.alias("y")).alias("cell"), F.col("number").alias("_number"),
+                              F.col("lat").alias("_lat"), F.col("lng").alias("_lng"))
         km = round2(haversine_km(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")))
-        near = waiting.select(CATEGORY, "zip", "lat", "lng", F.explode(around).alias("cell")).join(
-            others, [CATEGORY, "cell"]).where("zip != _zip").groupBy(CATEGORY, "zip").agg(
-            F.min(F.struct(km.alias("distance_km"), F.col("least").alias("competitor_id"))).alias("near"))
+        near = waiting.select(CATEGORY, "number", "lat", "lng", F.explode(around).alias("cell")).join(
+            others, [CATEGORY, "cell"]).where("number != _number").groupBy("number").agg(
+            F.min(F.round(km * 100).cast("long") * SELLERS + F.col("_number")).alias("near"))
         # Distances that round alike are ties, so all of them must have been in sight.
-        sure = (F.lit(size == GRID_DEGREES[-1]) | F.col("second").isNotNull()
-                | F.coalesce(F.col("near.distance_km") + 0.01 < size * SURE_KM_PER_DEGREE, F.lit(False)))
-        seen = waiting.join(near, [CATEGORY, "zip"], "left").withColumn("sure", sure).checkpoint()
-        settled = seen.where("sure").drop("sure")
+        sure = (F.lit(size == GRID_DEGREES[-1]) | F.col("shared")
+                | F.coalesce(distance + 0.01 < size * SURE_KM_PER_DEGREE, F.lit(False)))
+        seen = waiting.join(near, "number", "left").withColumn("sure", sure).checkpoint()
+        settled = seen.where("sure").select("number", "near")
         found = settled if found is None else found.unionByName(settled)
         waiting = seen.where("NOT sure").drop("sure", "near")
         if waiting.isEmpty():
             break
-    return found
+    names = spots.select(F.col("number").alias("_number"), F.col("least").alias("competitor_id"))
+    named = found.withColumn("_number", F.col("near") % SELLERS).join(names, "_number", "left")
+    return spots.join(named.select("number", F.when(F.col("near").isNotNull(), F.struct(
+        distance.alias("distance_km"), "competitor_id")).alias("near")), "number")
 
 
 def nearest_competitor_prices(items: DataFrame, products: DataFrame, sellers: DataFrame, geo: DataFrame) -> DataFrame:
@@ -62,7 +88,8 @@ def nearest_competitor_prices(items: DataFrame, products: DataFrame, sellers: Da
         F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.min("seller_id").alias("least"))
     second = offers.join(first.select(CATEGORY, "zip", "least"), [CATEGORY, "zip"]).where("seller_id != least").groupBy(
         CATEGORY, "zip").agg(F.min("seller_id").alias("second"))
-    spots = _nearest_elsewhere(first.join(second, [CATEGORY, "zip"], "left").checkpoint())
+    numbered = global_row_number(first.join(second, [CATEGORY, "zip"], "left"), [F.col("least"), F.col(CATEGORY), F.col("zip")], "number")
+    spots = _nearest_elsewhere(numbered.checkpoint())
     neighbour = F.when(F.col("seller_id") == F.col("least"), F.col("second")).otherwise(F.col("least"))
     here = F.when(neighbour.isNotNull(), F.struct(F.lit(0.0).alias("distance_km"), neighbour.alias("competitor_id")))
     chosen = offers.select("seller_id", CATEGORY, "zip", "avg_price").join(
