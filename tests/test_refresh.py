@@ -92,6 +92,27 @@ def test_malformed_extract_changes_no_table_and_can_be_sent_again(spark, scratch
     assert counts["raw", "sellers"] == 2 == counts["marts", "seller_performance"] and counts["staging", "geolocation"] == 0
 
 
+def test_earlier_staged_rows_are_written_again_only_for_corrections(spark, scratch):
+    layers = Layers(spark, f"{scratch}/warehouse", listed=False)
+    columns = RAW_COLUMNS["orders"]
+
+    def deliver(name, *orders):
+        # Made-up orders: an id and the day of delivery.
+        lines = [f'"{key}","c","delivered","2018-01-01 00:00:00",,,"2018-01-{day} 00:00:00","2018-02-01 00:00:00"' for key, day in orders]
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join([",".join(columns), *lines]) + "\n")
+        refresh.refresh(layers, name, {"orders": f"{scratch}/{name}.csv"})
+        return list(layers.parts("staging", "orders").values())
+
+    first = deliver("d1", ("a", "05"), ("b", "06"))
+    second = deliver("d2", ("c", "07"), ("b", "06"))
+    assert len(first) == 1 and len(second) == 2 and second[0] == first[0]
+    third = deliver("d3", ("c", "09"))
+    assert third[0] == first[0] and third[1] != second[1]
+    staged = rows(layers.read("staging", "orders").select("order_id", F.dayofmonth("order_delivered_customer_date")))
+    assert sorted(staged) == [("a", 5), ("b", 6), ("c", 9)]
+
+
 def test_a_part_counts_once(spark, scratch):
     layers = Layers(spark, scratch, listed=False)
     one, two = spark.range(3), spark.range(10, 12)
